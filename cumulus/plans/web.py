@@ -311,3 +311,221 @@ def device_hits_dashboard(spark: SparkSession, base: str) -> DataFrame:
         ["os_type", "device_type", "browser_type"],
         [F.count(F.lit(1)).alias("number_of_hits")],
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views of their names)
+# stating what several reports return.  They use the direct join and
+# expansion forms, so they check the rewrites above independently.
+
+_UTC_DAYS = """
+    d AS (SELECT DISTINCT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d
+          FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL)"""
+
+USERS_CUMULATED_DAILY_SQL = f"""
+WITH {_UTC_DAYS}
+SELECT user_id, list_sort(list(d), 'DESC') AS dates_active, DATE '2025-01-31' AS date
+FROM d WHERE d <= DATE '2025-01-31' GROUP BY user_id
+"""
+
+USERS_CUMULATED_JOB_SQL = f"""
+WITH {_UTC_DAYS}
+SELECT user_id, list_sort(list(d)) AS dates_active, DATE '2025-01-31' AS date
+FROM d WHERE d <= DATE '2025-01-31' GROUP BY user_id
+"""
+
+USER_DEVICES_CUMULATED_SQL = """
+WITH b AS (SELECT device_id, min(browser_type) AS browser_type FROM devices
+           WHERE device_id IS NOT NULL GROUP BY device_id),
+     d AS (SELECT DISTINCT e.user_id, e.device_id, b.browser_type,
+                  CAST(e.event_time AT TIME ZONE 'UTC' AS DATE) AS d
+           FROM web_events e JOIN b ON e.device_id = b.device_id
+           WHERE e.user_id IS NOT NULL AND e.event_time IS NOT NULL)
+SELECT user_id, device_id, browser_type, list_sort(list(d), 'DESC') AS device_activity_datelist,
+       DATE '2025-01-31' AS date
+FROM d WHERE d <= DATE '2025-01-31' GROUP BY user_id, device_id, browser_type
+"""
+
+HOSTS_CUMULATED_BACKFILL_SQL = """
+WITH d AS (SELECT DISTINCT host, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d
+           FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL)
+SELECT host, list_sort(list(d)) AS host_activity_datelist, max(d) AS date FROM d GROUP BY host
+"""
+
+USER_DATELIST_BITMASK_SQL = f"""
+WITH {_UTC_DAYS},
+     cal AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY)) AS DATE) AS day),
+     u AS (SELECT d.user_id,
+                  sum(CASE WHEN cal.day IS NOT NULL
+                           THEN CAST(pow(2, 31 - (DATE '2025-01-31' - d.d)) AS BIGINT) ELSE 0 END) AS m
+           FROM d LEFT JOIN cal ON cal.day = d.d
+           WHERE d.d <= DATE '2025-01-31' GROUP BY d.user_id)
+SELECT user_id, m AS datelist_int, lpad(bin(m), 32, '0') AS bits, m <> 0 AS monthly_active,
+       (m & 4261412864) <> 0 AS weekly_active, (m & 2147483648) <> 0 AS daily_active,
+       DATE '2025-01-31' AS date
+FROM u
+"""
+
+USER_DATELIST_BITMASK_LITERAL_SQL = f"""
+WITH {_UTC_DAYS},
+     cal AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY)) AS DATE) AS day),
+     u AS (SELECT d.user_id,
+                  CAST(sum(CASE WHEN cal.day IS NOT NULL
+                                THEN CAST(pow(2, 32 - (DATE '2025-01-31' - d.d)) AS BIGINT) ELSE 0 END)
+                       % 4294967296 AS BIGINT) AS m
+           FROM d LEFT JOIN cal ON cal.day = d.d
+           WHERE d.d <= DATE '2025-01-31' GROUP BY d.user_id)
+SELECT user_id, m AS datelist_int, lpad(bin(m), 32, '0') AS bits, m <> 0 AS monthly_active,
+       (m & 4261412864) <> 0 AS weekly_active, (m & 2147483648) <> 0 AS daily_active,
+       DATE '2025-01-31' AS date
+FROM u
+"""
+
+HOST_ACTIVITY_REDUCED_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month, host,
+       count(user_id) AS hit_array,
+       coalesce(list_sort(list(DISTINCT user_id) FILTER (WHERE user_id IS NOT NULL)), CAST([] AS BIGINT[]))
+           AS unique_visitors
+FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+EVENTS_DATE_BOUNDS_SQL = """
+SELECT min(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS min_date,
+       max(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS max_date,
+       CAST(max(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) - min(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) + 1 AS INT)
+           AS num_days
+FROM web_events WHERE event_time IS NOT NULL
+"""
+
+_OBSERVED = f"""
+WITH {_UTC_DAYS},
+     f AS (SELECT user_id, min(d) AS f FROM d WHERE d <= DATE '2025-02-28' GROUP BY user_id),
+     obs AS (SELECT user_id, f,
+                    CAST(unnest(generate_series(f, DATE '2025-02-28', INTERVAL 1 DAY)) AS DATE) AS day FROM f)"""
+
+RETENTION_CURVE_SQL = f"""
+{_OBSERVED}
+SELECT CAST(o.day - o.f AS INT) AS days_since_first, count(*) AS num_users, count(d.d) AS num_active,
+       count(d.d) / count(*) AS pct_active
+FROM obs o LEFT JOIN d ON d.user_id = o.user_id AND d.d = o.day GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = f"""
+{_OBSERVED},
+     c AS (SELECT user_id FROM f WHERE f = DATE '2025-01-01'),
+     cal AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-02-28', INTERVAL 1 DAY)) AS DATE) AS date),
+     s AS (SELECT count(*) AS n FROM c),
+     a AS (SELECT d.user_id, d.d FROM d JOIN c USING (user_id))
+SELECT cal.date, s.n AS cohort_size, count(a.user_id) AS num_active, count(a.user_id) / s.n AS pct_active
+FROM cal CROSS JOIN s LEFT JOIN a ON a.d = cal.date WHERE s.n > 0 GROUP BY cal.date, s.n
+"""
+
+USERS_DORMANT_SINCE_SQL = f"""
+WITH {_UTC_DAYS}
+SELECT user_id, min(d) AS first_active_date, max(d) AS last_active_date
+FROM d WHERE d <= DATE '2025-02-28' GROUP BY user_id HAVING max(d) = DATE '2025-02-01'
+"""
+
+GROWTH_STATE_COUNTS_SQL = f"""
+{_OBSERVED},
+     st AS (SELECT o.day AS date,
+                   CASE WHEN o.day = o.f THEN 'New'
+                        WHEN t.d IS NOT NULL AND y.d IS NOT NULL THEN 'Retained'
+                        WHEN t.d IS NOT NULL THEN 'Resurrected'
+                        WHEN y.d IS NOT NULL THEN 'Churned' ELSE 'Stale' END AS s
+            FROM obs o LEFT JOIN d t ON t.user_id = o.user_id AND t.d = o.day
+                       LEFT JOIN d y ON y.user_id = o.user_id AND y.d = o.day - 1)
+SELECT date, s AS daily_active_state, count(*) AS num_users FROM st GROUP BY 1, 2
+"""
+
+_GROWTH = f"""
+{_OBSERVED},
+     h AS (SELECT o.user_id, o.f, o.day, max(d.d) AS last, max(d.d) FILTER (WHERE d.d < o.day) AS prev,
+                  list_sort(list(d.d)) AS dates_active
+           FROM obs o JOIN d ON d.user_id = o.user_id AND d.d <= o.day GROUP BY o.user_id, o.f, o.day)"""
+
+USERS_GROWTH_ACCOUNTING_SQL = f"""
+{_GROWTH}
+SELECT user_id, f AS first_active_date, last AS last_active_date,
+       CASE WHEN day = f THEN 'New' WHEN last = day AND day - prev = 1 THEN 'Retained'
+            WHEN last = day THEN 'Resurrected' WHEN day - prev = 1 THEN 'Churned' ELSE 'Stale' END
+           AS daily_active_state,
+       CASE WHEN day = f THEN 'New' WHEN day - prev <= 7 THEN 'Retained' WHEN last = day THEN 'Resurrected'
+            WHEN day - prev = 8 THEN 'Churned' ELSE 'Stale' END AS weekly_active_state,
+       dates_active, day AS date
+FROM h
+"""
+
+FUNNEL_CONVERSION_SQL = """
+WITH e AS (SELECT DISTINCT user_id, url, event_time FROM web_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND url IN ('/signup', '/api/v1/login')),
+     s AS (SELECT count(DISTINCT user_id) AS n FROM e WHERE url = '/signup'),
+     p AS (SELECT a.user_id, max(CASE WHEN b.url = '/api/v1/login' THEN 1 ELSE 0 END) AS conv
+           FROM e a JOIN e b ON a.user_id = b.user_id
+                AND CAST(a.event_time AT TIME ZONE 'UTC' AS DATE) = CAST(b.event_time AT TIME ZONE 'UTC' AS DATE)
+                AND b.event_time > a.event_time
+           WHERE a.url = '/signup' GROUP BY a.user_id)
+SELECT s.n AS num_starters, count(p.user_id) AS num_with_followup, coalesce(sum(p.conv), 0) AS num_converted,
+       CASE WHEN count(p.user_id) > 0 THEN coalesce(sum(p.conv), 0) / count(p.user_id) END AS pct_converted,
+       CASE WHEN s.n > 0 THEN coalesce(sum(p.conv), 0) / s.n END AS pct_converted_all
+FROM s LEFT JOIN p ON TRUE GROUP BY s.n
+"""
+
+FUNNEL_BY_PAGE_SQL = """
+WITH e AS (SELECT DISTINCT user_id, url, event_time FROM web_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+     p AS (SELECT a.url, a.user_id, b.url = '/api/v1/login' AS g
+           FROM e a JOIN e b ON a.user_id = b.user_id
+                AND CAST(a.event_time AT TIME ZONE 'UTC' AS DATE) = CAST(b.event_time AT TIME ZONE 'UTC' AS DATE)
+                AND b.event_time > a.event_time)
+SELECT url, count(*) AS num_hits, count(*) FILTER (WHERE g) AS num_converted, count(DISTINCT user_id) AS num_users,
+       count(*) FILTER (WHERE g) / count(DISTINCT user_id) AS pct_converted,
+       count(*) FILTER (WHERE g) / count(*) AS pair_conversion_rate
+FROM p GROUP BY url HAVING count(*) > 500
+"""
+
+DEVICE_HITS_DASHBOARD_SQL = """
+WITH dv AS (SELECT device_id, browser_type, device_type, os_type FROM (
+              SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY browser_type NULLS LAST,
+                                           device_type NULLS LAST, os_type NULLS LAST) AS rn
+              FROM devices WHERE device_id IS NOT NULL) WHERE rn = 1),
+     j AS (SELECT coalesce(dv.os_type, 'unknown') AS os_type, coalesce(dv.device_type, 'unknown') AS device_type,
+                  coalesce(dv.browser_type, 'unknown') AS browser_type
+           FROM web_events e JOIN dv ON e.device_id = dv.device_id)
+SELECT CASE WHEN grouping(os_type) + grouping(device_type) + grouping(browser_type) = 0
+            THEN 'os_type__device_type__browser'
+            WHEN grouping(browser_type) = 0 THEN 'browser_type'
+            WHEN grouping(device_type) = 0 THEN 'device_type' ELSE 'os_type' END AS aggregation_level,
+       CASE WHEN grouping(os_type) = 1 THEN '(overall)' ELSE os_type END AS os_type,
+       CASE WHEN grouping(device_type) = 1 THEN '(overall)' ELSE device_type END AS device_type,
+       CASE WHEN grouping(browser_type) = 1 THEN '(overall)' ELSE browser_type END AS browser_type,
+       count(*) AS number_of_hits
+FROM j GROUP BY GROUPING SETS ((os_type, device_type, browser_type), (browser_type), (device_type), (os_type))
+"""
+
+ARRAY_METRICS_ROLLUP_SQL = """
+SELECT 'site_hits' AS metric_name, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS metric_date,
+       CAST(count(*) AS DOUBLE) AS value
+FROM web_events
+WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+  AND CAST(event_time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
+GROUP BY 1, 2
+"""
+
+MONTHLY_USER_SITE_HITS_BACKFILL_SQL = """
+WITH c AS (SELECT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d, count(*) AS n FROM web_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2),
+     m AS (SELECT * FROM c WHERE d BETWEEN DATE '2025-02-01' AND DATE '2025-02-28'),
+     g AS (SELECT u.user_id, s.i FROM (SELECT DISTINCT user_id FROM m) u, range(1, 29) s(i))
+SELECT g.user_id, list(coalesce(m.n, 0) ORDER BY g.i) AS hit_array, DATE '2025-02-01' AS month_start,
+       min(m.d) AS first_found_date, DATE '2025-02-28' AS date_partition
+FROM g LEFT JOIN m ON m.user_id = g.user_id AND extract(day FROM m.d) = g.i GROUP BY g.user_id
+"""
+
+DAILY_AGGREGATE_JOB_SQL = """
+SELECT user_id, DATE '2025-01-01' AS month_start, 'site_hits' AS metric_name,
+       [CAST(0 AS FLOAT), CAST(0 AS FLOAT), CAST(count(*) AS FLOAT)] AS metric_array
+FROM web_events
+WHERE user_id IS NOT NULL AND CAST(event_time AT TIME ZONE 'UTC' AS DATE) = DATE '2025-01-03'
+GROUP BY user_id
+"""
