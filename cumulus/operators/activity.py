@@ -80,6 +80,25 @@ def datelist_snapshot(
     )
 
 
+def full_merge(prev: DataFrame, cur: DataFrame, keys) -> DataFrame:
+    """Full outer join of two periods on ``keys`` with NULL equal to NULL, keys coalesced.
+
+    Key columns may be NULL (a device without a browser type); a plain
+    ``USING`` join would never merge such rows across periods.
+    """
+    p, c = prev.alias("_p"), cur.alias("_c")
+    cond = None
+    for k in keys:
+        e = F.col(f"_p.{k}").eqNullSafe(F.col(f"_c.{k}"))
+        cond = e if cond is None else cond & e
+    j = p.join(c, cond, "full")
+    return j.select(
+        *[F.coalesce(F.col(f"_p.{k}"), F.col(f"_c.{k}")).alias(k) for k in keys],
+        *[F.col(f"_p.{x}") for x in prev.columns if x not in keys],
+        *[F.col(f"_c.{x}") for x in cur.columns if x not in keys],
+    )
+
+
 def datelist_step(
     prev: DataFrame,
     today_keys: DataFrame,
@@ -100,8 +119,7 @@ def datelist_step(
     keys = [keys] if isinstance(keys, str) else list(keys)
     day = as_date(day)
     today = today_keys.select(*keys).distinct().withColumn("_active", F.lit(True))
-    y = prev.select(*keys, list_col)
-    j = y.join(today, keys, "full")
+    j = full_merge(prev.select(*keys, list_col), today, keys)
     cur = F.coalesce(F.col(list_col), F.array().cast("array<date>"))
     d = F.lit(day)
     if newest_first:

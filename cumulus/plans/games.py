@@ -218,3 +218,89 @@ def player_longest_scoring_streak(spark: SparkSession, base: str, threshold: flo
     per = d.groupBy("player_id", "game_id").agg(F.max("pts").alias("pts"))
     rows = per.join(_game_headers(spark, base).select("game_id", "game_date_est"), "game_id")
     return sequences.longest_streak(rows, "player_id", ["game_date_est", "game_id"], F.col("pts") > threshold)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what several reports return.
+
+GAME_DETAILS_DUPLICATE_KEYS_SQL = """
+SELECT game_id, team_id, player_id, count(*) AS num_rows FROM game_details
+GROUP BY game_id, team_id, player_id HAVING count(*) > 1
+"""
+
+_GAME_ROWS = """
+WITH d AS (SELECT DISTINCT * FROM game_details),
+     g AS (SELECT game_id, season, home_team_id, visitor_team_id, home_team_wins FROM (SELECT DISTINCT * FROM games)),
+     r AS (SELECT d.game_id, d.player_name, d.team_abbreviation, d.team_city, coalesce(g.season, 0) AS season,
+                  coalesce(CAST(d.pts AS DOUBLE), 0) AS pts,
+                  (d.team_id = g.home_team_id AND g.home_team_wins = 1)
+                  OR (d.team_id = g.visitor_team_id AND g.home_team_wins = 0) AS won
+           FROM d JOIN g ON d.game_id = g.game_id)"""
+
+GAME_POINTS_DASHBOARD_SQL = f"""
+{_GAME_ROWS}
+SELECT CASE WHEN grouping(player_name) = 0 AND grouping(team_city) = 0 THEN 'player_name__team_city'
+            WHEN grouping(player_name) = 0 THEN 'player_name__season' ELSE 'team_city__abbreviation' END
+           AS aggregation_level,
+       CASE WHEN grouping(player_name) = 1 THEN '(overall)' ELSE player_name END AS player_name,
+       CASE WHEN grouping(team_abbreviation) = 1 THEN '(overall)' ELSE team_abbreviation END AS team_abbreviation,
+       CASE WHEN grouping(team_city) = 1 THEN '(overall)' ELSE team_city END AS team_city,
+       CASE WHEN grouping(season) = 1 THEN NULL ELSE season END AS season,
+       sum(pts) AS total_points, count(DISTINCT CASE WHEN won THEN game_id END) AS total_wins
+FROM r GROUP BY GROUPING SETS ((player_name, team_city), (player_name, season), (team_city, team_abbreviation))
+"""
+
+TOP_SCORER_FOR_ONE_TEAM_SQL = f"""
+{_GAME_ROWS}
+SELECT player_name, team_city, sum(pts) AS total_points FROM r GROUP BY 1, 2
+ORDER BY total_points DESC, player_name ASC NULLS LAST, team_city ASC NULLS LAST LIMIT 1
+"""
+
+TOP_SCORER_IN_ONE_SEASON_SQL = f"""
+{_GAME_ROWS}
+SELECT player_name, season, sum(pts) AS total_points FROM r GROUP BY 1, 2
+ORDER BY total_points DESC, player_name ASC NULLS LAST, season ASC LIMIT 1
+"""
+
+TEAM_WITH_MOST_WINS_SQL = f"""
+{_GAME_ROWS}
+SELECT team_abbreviation, team_city, count(DISTINCT CASE WHEN won THEN game_id END) AS total_wins FROM r
+GROUP BY 1, 2 ORDER BY total_wins DESC, team_abbreviation ASC NULLS LAST, team_city ASC NULLS LAST LIMIT 1
+"""
+
+_ONE_GAME = """
+     g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY home_team_wins IS NULL,
+                                pts_home DESC NULLS LAST, game_date_est NULLS LAST, home_team_id NULLS LAST,
+                                visitor_team_id NULLS LAST) AS rn
+                          FROM games WHERE game_id IS NOT NULL) WHERE rn = 1)"""
+
+TEAM_BEST_90_GAME_STRETCH_SQL = f"""
+WITH {_ONE_GAME},
+     tg AS (SELECT DISTINCT team_id, game_id FROM game_details WHERE team_id IS NOT NULL),
+     r AS (SELECT tg.team_id,
+                  CASE WHEN (tg.team_id = g.home_team_id AND g.home_team_wins = 1)
+                         OR (tg.team_id = g.visitor_team_id AND g.home_team_wins = 0) THEN 1 ELSE 0 END AS w,
+                  row_number() OVER (PARTITION BY tg.team_id ORDER BY g.game_date_est, g.game_id) AS n
+           FROM tg JOIN g ON tg.game_id = g.game_id),
+     s AS (SELECT a.team_id, a.n, sum(b.w) AS wins FROM r a JOIN r b
+           ON a.team_id = b.team_id AND b.n BETWEEN a.n AND a.n + 89 GROUP BY a.team_id, a.n)
+SELECT team_id, count(*) AS games_played, max(wins) AS max_wins FROM s GROUP BY team_id
+"""
+
+PLAYER_LONGEST_SCORING_STREAK_SQL = f"""
+WITH {_ONE_GAME},
+     p AS (SELECT player_id, game_id, max(pts) AS pts FROM game_details
+           WHERE player_id IS NOT NULL AND game_id IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT p.player_id, coalesce(p.pts > 10, false) AS ok,
+                  row_number() OVER (PARTITION BY p.player_id ORDER BY g.game_date_est, g.game_id) AS n
+           FROM p JOIN g ON p.game_id = g.game_id),
+     k AS (SELECT player_id, n - row_number() OVER (PARTITION BY player_id ORDER BY n) AS grp FROM r WHERE ok)
+SELECT player_id, max(c) AS longest_streak FROM (SELECT player_id, grp, count(*) AS c FROM k GROUP BY 1, 2)
+GROUP BY player_id
+"""
+
+GRAPH_TEAM_VERTICES_SQL = """
+SELECT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type,
+       to_json({'abbreviation': max(team_abbreviation), 'city': max(team_city)}) AS properties
+FROM game_details WHERE team_id IS NOT NULL GROUP BY team_id
+"""

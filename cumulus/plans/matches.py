@@ -91,3 +91,49 @@ def match_layout_compare(spark: SparkSession, base: str, root: str | None = None
     """Write the enriched rows once per candidate sort order and report each layout's size."""
     root = root or run_dir(spark, "match_layout_compare")
     return star.compare_layouts(match_medal_enriched(spark, base), LAYOUT_CANDIDATES, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TYPED_JOIN = """
+WITH j AS (SELECT d.match_id, d.player_gamertag, TRY_CAST(d.player_total_kills AS INT) AS player_total_kills,
+                  TRY_CAST(d.player_total_deaths AS INT) AS player_total_deaths, m.mapid, m.playlist_id,
+                  p.medal_id, TRY_CAST(p.count AS INT) AS medal_count
+           FROM match_details d JOIN matches m ON d.match_id = m.match_id
+           JOIN medals_matches_players p ON p.match_id = d.match_id AND p.player_gamertag = d.player_gamertag)"""
+
+TOP_PLAYLIST_BY_MATCHES_SQL = f"""
+{_TYPED_JOIN}
+SELECT playlist_id, count(DISTINCT match_id) AS playlist_count FROM j GROUP BY 1
+ORDER BY playlist_count DESC, playlist_id ASC NULLS LAST LIMIT 1
+"""
+
+TOP_MAP_BY_MATCHES_SQL = f"""
+{_TYPED_JOIN}
+SELECT j.mapid, mp.name AS map_name, count(DISTINCT j.match_id) AS games_played
+FROM j LEFT JOIN maps mp ON mp.mapid = j.mapid GROUP BY 1, 2
+ORDER BY games_played DESC, j.mapid ASC NULLS LAST LIMIT 1
+"""
+
+TOP_MAP_BY_KILLING_SPREE_SQL = f"""
+{_TYPED_JOIN}
+SELECT mapid, map_name, sum(medal_count) AS killing_spree_count FROM (
+    SELECT DISTINCT j.*, mp.name AS map_name, md.name AS medal_name
+    FROM j LEFT JOIN maps mp ON mp.mapid = j.mapid LEFT JOIN medals md ON md.medal_id = j.medal_id
+    WHERE md.name = 'Killing Spree')
+GROUP BY 1, 2 ORDER BY killing_spree_count DESC, mapid ASC NULLS LAST LIMIT 1
+"""
+
+TOP_PLAYER_AVG_KILLS_SQL = """
+WITH p AS (SELECT d.match_id, d.player_gamertag, max(TRY_CAST(d.player_total_kills AS INT)) AS k
+           FROM match_details d WHERE d.match_id IN (SELECT match_id FROM matches) GROUP BY 1, 2)
+SELECT player_gamertag, avg(k) AS avg_kills FROM p WHERE k IS NOT NULL GROUP BY 1
+ORDER BY avg_kills DESC, player_gamertag ASC NULLS LAST LIMIT 1
+"""
+
+TOP_PLAYER_AVG_KILLS_LITERAL_SQL = f"""
+{_TYPED_JOIN}
+SELECT player_gamertag, avg(player_total_kills) AS avg_kills FROM j GROUP BY 1
+HAVING avg(player_total_kills) IS NOT NULL
+ORDER BY avg_kills DESC, player_gamertag ASC NULLS LAST LIMIT 1
+"""

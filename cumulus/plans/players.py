@@ -83,3 +83,27 @@ def players_growth_accounting(spark: SparkSession, base: str) -> DataFrame:
 def players_growth_accounting_literal(spark: SparkSession, base: str) -> DataFrame:
     """Lifecycle states as originally labelled (only New, Continued Playing, Retired occur)."""
     return growth.lifecycle_backfill(_active_seasons(spark, base), "player_name", "season", LAST_SEASON, literal=True)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PLAYERS_INACTIVE_SQL = """
+SELECT player_name, max(season) AS last_season, 2024 - max(season) AS years_since_last_active
+FROM player_seasons WHERE season BETWEEN 1996 AND 2024
+GROUP BY player_name HAVING count(*) FILTER (WHERE season = 2024) = 0
+"""
+
+PLAYERS_GROWTH_ACCOUNTING_SQL = """
+WITH a AS (SELECT DISTINCT player_name, season FROM player_seasons WHERE season BETWEEN 1996 AND 2024),
+     f AS (SELECT player_name, min(season) AS f FROM a GROUP BY 1),
+     obs AS (SELECT player_name, f, unnest(range(f, 2025)) AS s FROM f),
+     h AS (SELECT o.player_name, o.f, o.s, max(a.season) AS last, list_sort(list(a.season)) AS years_active,
+                  bool_or(a.season = o.s) AS now, bool_or(a.season = o.s - 1) AS before
+           FROM obs o JOIN a ON a.player_name = o.player_name AND a.season <= o.s GROUP BY 1, 2, 3)
+SELECT player_name, f AS first_active_year, last AS last_active_year,
+       CASE WHEN s = f THEN 'New' WHEN now AND before THEN 'Continued Playing'
+            WHEN now THEN 'Returned from Retirement' WHEN before THEN 'Retired' ELSE 'Stayed Retired' END
+           AS active_state,
+       years_active, s AS current_season
+FROM h
+"""

@@ -43,3 +43,31 @@ def table_constraint_report(spark: SparkSession, base: str) -> DataFrame:
 def device_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Device ids listed more than once, with how many distinct rows each has."""
     return distinct_versions(read_table(spark, base, "devices"), "device_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DEVICE_DUPLICATE_KEYS_SQL = """
+SELECT device_id, count(*) AS num_rows, count(DISTINCT d) AS num_distinct_rows
+FROM (SELECT device_id, devices AS d FROM devices) GROUP BY device_id HAVING count(*) > 1
+"""
+
+TABLE_CONSTRAINT_REPORT_SQL = """
+SELECT 'web_events' AS table_name, 'user_id_not_null' AS rule, count(*) FILTER (WHERE user_id IS NULL) AS violations
+FROM web_events
+UNION ALL SELECT 'web_events', 'device_known', count(*) FROM web_events e
+    WHERE e.device_id IS NOT NULL AND e.device_id NOT IN (SELECT device_id FROM devices WHERE device_id IS NOT NULL)
+UNION ALL SELECT 'devices', 'device_id_unique', count(*) - count(DISTINCT coalesce(CAST(device_id AS VARCHAR), '<null>')) FROM devices
+UNION ALL SELECT 'games', 'game_id_unique', count(*) - count(DISTINCT coalesce(CAST(game_id AS VARCHAR), '<null>')) FROM games
+UNION ALL SELECT 'game_details', 'game_team_player_unique',
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT game_id, team_id, player_id FROM game_details)) FROM game_details
+UNION ALL SELECT 'player_seasons', 'player_season_unique',
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT player_name, season FROM player_seasons)) FROM player_seasons
+UNION ALL SELECT 'actor_films', 'actor_film_unique',
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT actorid, filmid FROM actor_films)) FROM actor_films
+UNION ALL SELECT 'matches', 'is_team_game_domain',
+    count(*) FILTER (WHERE is_team_game IS NULL OR is_team_game NOT IN ('true', 'false')) FROM matches
+UNION ALL SELECT 'match_details', 'kills_integer',
+    count(*) FILTER (WHERE player_total_kills IS NULL OR NOT regexp_full_match(player_total_kills, '-?[0-9]+'))
+FROM match_details
+"""
