@@ -11,13 +11,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables there to cut lineage.  Only when no
-    folder is configured (a single-machine session) is a fresh local folder
-    created and registered, so the same code runs in tests.
+    Jobs write intermediate tables there to cut lineage, so every machine must
+    see it.  A session whose master is ``local`` has one machine only; there a
+    fresh folder is made when none is set.  On a cluster an unset folder is an
+    error.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not d:
+        master = sc.master or ""
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="cumulus-checkpoints-")
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir() or d
