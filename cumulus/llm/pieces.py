@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 BLANK = "\u2581"
 _WORDS = re.compile(f"{BLANK}+[^{BLANK}]*")
-_KEEP = 300_000
+_KEEP = 500_000
 _LONGEST = 100
 _SLICE_CHARS = 4_000_000
 
@@ -58,66 +58,64 @@ class PieceCodec:
                 self.surface.append(piece.replace(BLANK, " ").encode())
         if any(BLANK in p.lstrip(BLANK) for p in self.scores):
             raise ValueError("the vocabulary has pieces that reach across words")
+        #: Pieces that merging can produce; the others never appear in a segmentation.
+        self.whole = {p for p in self.scores if len(p) == 1 or self.merge(p) == [p]}
         self.matches = ahocorasick.Automaton()
-        for piece in self.scores:
+        for piece in self.whole:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
-        self.whole: dict[str, bool] = {}
         self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best-scored pair first, the left one of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(
-                range(len(parts) - 1), key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i)
-            )
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
-
-    def _is_whole(self, piece: str) -> bool:
-        """Merging can produce this piece; single characters always are."""
-        if piece not in self.whole:
-            self.whole[piece] = len(piece) == 1 or self.merge(piece) == [piece]
-        return self.whole[piece]
+        parts, scores = list(text), self.scores
+        while True:
+            best, at = -np.inf, -1
+            for i in range(len(parts) - 1):
+                score = scores.get(parts[i] + parts[i + 1])
+                if score is not None and score > best:
+                    best, at = score, i
+            if at < 0:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _fits(self, left: str, right: str) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) > _KEEP:
-                self.compatible.clear()
-            known = self.compatible[left, right] = self.merge(left + right) == [left, right]
-        return known
+        """Merging the joined text of two neighbours gives them again."""
+        if len(self.compatible) > _KEEP:
+            self.compatible.clear()
+        fits = self.compatible[left, right] = self.merge(left + right) == [left, right]
+        return fits
 
     def segment(self, text: str) -> list[str]:
         """Pieces of a text by longest matches and backtracking."""
-        longest = [1] * len(text)
-        for end, n in self.matches.iter(text):
-            longest[end - n + 1] = max(longest[end - n + 1], n)
-        open_at = bytearray(b"\xff" * (len(text) // 8 + 1))
+        n, known = len(text), self.compatible
+        longest = [1] * n
+        for end, size in self.matches.iter(text):
+            longest[end - size + 1] = size
+        failed = 0  # a bit for each place from which no segmentation goes on
         parts: list[str] = []
-        at, size = 0, longest[0] if text else 0
-        while at < len(text):
+        at, size, last = 0, longest[0] if n else 0, ""
+        while at < n:
             while size:
-                end, piece = at + size, text[at : at + size]
-                if (
-                    open_at[end >> 3] >> (end & 7) & 1
-                    and (size == 1 or piece in self.scores)
-                    and self._is_whole(piece)
-                    and (not parts or self._fits(parts[-1], piece))
-                ):
-                    parts.append(piece)
-                    at = end
-                    size = longest[at] if at < len(text) else 0
-                    break
+                end = at + size
+                if not (failed and failed >> end & 1):
+                    piece = text[at:end]
+                    if size == 1 or piece in self.whole:
+                        fits = known.get((last, piece)) if last else True
+                        if fits is None:
+                            fits = self._fits(last, piece)
+                        if fits:
+                            parts.append(piece)
+                            at, last = end, piece
+                            size = longest[at] if at < n else 0
+                            break
                 size -= 1
             else:
-                open_at[at >> 3] &= ~(1 << (at & 7)) & 255
+                failed |= 1 << at
                 size = len(parts.pop())
                 at -= size
+                last = parts[-1] if parts else ""
         return parts
 
     def _ids(self, word: str) -> bytes:
@@ -132,21 +130,14 @@ class PieceCodec:
         end = np.array([self.end_id], np.int32).tobytes()
         if not text:
             return np.frombuffer(end, np.int32)
-        words = _WORDS.findall(BLANK + text.replace(" ", BLANK))
-        known = self.words
-        try:
-            out = [known[w] for w in words]
-        except KeyError:
-            if len(known) > _KEEP:
-                known.clear()
-            out = []
-            for w in words:
-                x = known.get(w)
-                if x is None:
-                    x = self._ids(w)
-                    if len(w) <= _LONGEST:
-                        known[w] = x
-                out.append(x)
+        known, out = self.words, []
+        for w in _WORDS.findall(BLANK + text.replace(" ", BLANK)):
+            x = known.get(w)
+            if x is None:
+                x = self._ids(w)
+                if len(known) < _KEEP and len(w) <= _LONGEST:
+                    known[w] = x
+            out.append(x)
         out.append(end)
         return np.frombuffer(b"".join(out), np.int32)
 
@@ -165,6 +156,8 @@ def codec(model: bytes) -> PieceCodec:
     if key not in _codecs:
         _codecs.clear()
         _codecs[key] = PieceCodec(model)
+    if len(_codecs[key].words) >= _KEEP:  # make room for the words of other texts
+        _codecs[key].words.clear()
     return _codecs[key]
 
 
