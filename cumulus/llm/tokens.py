@@ -1,50 +1,40 @@
-"""Token ids of whole texts, with the ids of frequent words kept at hand."""
+"""Token ids of whole texts by a byte-level BPE tokenizer."""
 
 from __future__ import annotations
 
-import re
+import json
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-#: A blank after white space that more white space or the end follows: the tokenizer takes such runs together.
-_RUN = re.compile(r"\s (?:\s|\Z)")
-_KEEP = 300_000
-_LONGEST = 100
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printing]
+    return {chr(b): b for b in printing} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
 class ByteLevelIds:
-    """Ids of a text by a byte-level BPE tokenizer, as little-endian 32-bit numbers.
+    """Ids of a text as little-endian 32-bit numbers, as the tokenizer file gives them.
 
-    Such a tokenizer never merges across the start of a word, so a text is cut
-    before the blanks that start words, and each distinct word is encoded once.
-    Texts with runs of blanks are encoded whole.
+    In such a vocabulary the ids follow the order of merges, so a faster encoder
+    gives the same ids from it.  Texts with special tokens go to the tokenizer
+    itself.
     """
 
     def __init__(self, tokenizer: bytes) -> None:
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.dtype("<u4")).tobytes()
+        content = json.loads(tokenizer)
+        self.special = [t["content"] for t in content.get("added_tokens", [])]
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in self.special}
+        self.plain = tiktoken.Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if _RUN.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
-        known = self.known
-        out = [self._encode(first)] if first else []
-        try:
-            out += [known[w] for w in words]
-        except KeyError:
-            if len(known) > _KEEP:
-                known.clear()
-            del out[bool(first) :]
-            for w in words:
-                x = known.get(w)
-                if x is None:
-                    x = self._encode(" " + w)
-                    if len(w) <= _LONGEST:
-                        known[w] = x
-                out.append(x)
-        return b"".join(out)
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.dtype("<u4")).tobytes()
+        return self.plain.encode_to_numpy(text, disallowed_special=()).astype(np.dtype("<u4"), copy=False).tobytes()
