@@ -2,8 +2,8 @@
 
 Documents are dealt to *shards* of bounded size.  A shard sends its distinct
 keys, sorted, as one compact row for each range of keys; the task of a range
-merges these runs and answers each shard with those of its keys that count as
-repeated.  However often a key occurs in a shard, it is sent once.
+merges these runs and answers each shard with a bit for each key it sent: whether
+it counts as repeated.  However often a key occurs in a shard, it is sent once.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 8_000_000
-RANGE_BYTES = 32_000_000
+RANGE_BYTES = 24_000_000
 
 RUNS = "shard int, bucket int, keys binary, many binary, marked binary"
+ANSWERS = "shard int, bucket int, sent int, hits binary"
 _RUN_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
 
@@ -68,13 +69,12 @@ def runs(shard: int, keys: np.ndarray, ranges: int, marked: np.ndarray | None =
 
 
 def repeated(sent: DataFrame, need_marked: bool = False) -> DataFrame:
-    """(shard, keys): for each shard, those of its keys that occur twice or more in all shards together.
+    """For each row sent, a bit for each key: whether it occurs twice or more in all shards together.
 
     With ``need_marked``, a key must also have its special role in some shard.
     """
 
     def merge(table: pa.Table) -> pa.Table:
-        shards = table.column("shard").to_pylist()
         own, many, marked = [], [], []
         for keys, twice, role in zip(*(table.column(c) for c in ("keys", "many", "marked")), strict=True):
             k = unpack_keys(keys.as_py())
@@ -86,11 +86,11 @@ def repeated(sent: DataFrame, need_marked: bool = False) -> DataFrame:
         hits = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *many]))
         if need_marked:
             hits = hits[among(hits, np.unique(np.concatenate(marked)))]
-        found = [(s, pack_keys(k[among(k, hits)])) for s, k in zip(shards, own, strict=True)]
-        found = [x for x in found if x[1]]
-        return pa.table([pa.array([s for s, _ in found], pa.int32()), pa.array([k for _, k in found], pa.binary())], ["shard", "keys"])
+        bits = [np.packbits(among(k, hits)).tobytes() for k in own]
+        sizes = pa.array([len(k) for k in own], pa.int32())
+        return pa.table([table.column("shard"), table.column("bucket"), sizes, pa.array(bits, pa.binary())], ["shard", "bucket", "sent", "hits"])
 
-    return sent.groupBy("bucket").applyInArrow(merge, "shard int, keys binary")
+    return sent.groupBy("bucket").applyInArrow(merge, ANSWERS)
 
 
 def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -101,10 +101,11 @@ def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[at] == keys
 
 
-def answered(table: pa.Table) -> np.ndarray:
-    """All keys that the ranges sent back to a shard, sorted."""
-    parts = [unpack_keys(k.as_py()) for k in table.column("keys")]
-    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+def answered(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """Those of the keys a shard sent that are repeated, sorted; ``keys`` are all it sent, in any order."""
+    rows = sorted(zip(*(answers.column(c).to_pylist() for c in ("bucket", "sent", "hits")), strict=True))
+    bits = [np.unpackbits(np.frombuffer(hits, np.uint8), count=n).view(bool) for _, n, hits in rows]
+    return np.unique(keys)[np.concatenate(bits)] if bits else keys[:0]
 
 
 class Roller:

@@ -14,8 +14,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.llm.exchange import RUNS, Roller, among, answered, covered, deal, repeated, runs
@@ -86,25 +88,26 @@ def drop_repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFra
         begins = np.repeat(bounds[:-1], np.diff(bounds))[starts]
         return runs(table.column("shard")[0].as_py(), keys, ranges, keys[(starts - begins) % block == 0])
 
-    def extend(table: pa.Table, found: pa.Table) -> pa.Table:
-        if not table.num_rows or not found.num_rows:
-            return runs(0, np.zeros(0, np.uint64), ranges)
-        symbols, bounds, starts, keys = probe(table.column("text"))
+    def windows_near(texts: pa.ChunkedArray, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds of the texts, and the start and key of each full window that holds a hit."""
+        symbols, bounds, starts, keys = probe(texts)
         hits = np.zeros(len(symbols) + 1, np.int64)
-        hits[starts[among(keys, answered(found))] + 1] = 1
+        hits[starts[among(keys, answered(found, keys))] + 1] = 1
         before = np.cumsum(hits)
         full = _whole(bounds, least)
         full = full[before[full + least - block + 1] > before[full]]
-        return runs(table.column("shard")[0].as_py(), Roller().windows(symbols, least, full), ranges)
+        return bounds, full, Roller().windows(symbols, least, full)
+
+    def extend(table: pa.Table, found: pa.Table) -> pa.Table:
+        return runs(table.column("shard")[0].as_py(), windows_near(table.column("text"), found)[2], ranges)
 
     schema = T.StructType([dealt.schema["row_"], T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         texts = table.column("text")
-        symbols, bounds = _symbols(texts)
-        full = _whole(bounds, least)
-        full = full[among(Roller().windows(symbols, least, full), answered(found))] if found.num_rows else full[:0]
-        gone = covered(full, least, len(symbols))
+        hits, repeats = (found.filter(pc.equal(found.column("step"), k)) for k in (1, 2))
+        bounds, full, keys = windows_near(texts, hits)
+        gone = covered(full[among(keys, answered(repeats, keys))], least, bounds[-1])
         upto = np.r_[0, np.cumsum(gone)]
         removed = upto[bounds[1:]] - upto[bounds[:-1]]
         out = [
@@ -119,4 +122,5 @@ def drop_repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFra
     by_shard = dealt.groupBy("shard")
     anchors = repeated(by_shard.applyInArrow(blocks, RUNS), need_marked=True)
     windows = repeated(by_shard.cogroup(anchors.groupBy("shard")).applyInArrow(extend, RUNS))
-    return by_shard.cogroup(windows.groupBy("shard")).applyInArrow(remove, schema)
+    both = anchors.withColumn("step", F.lit(1)).union(windows.withColumn("step", F.lit(2)))
+    return by_shard.cogroup(both.groupBy("shard")).applyInArrow(remove, schema)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,12 +162,15 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     def keys_of(roller: Roller, text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
         return roller.windows(_SYMBOLS[text], length, at)
 
-    def anchors(table: pa.Table) -> pa.Table:
-        roller, found = Roller(), [np.zeros(0, np.uint64)]
-        for _, _, text, bounds in _chunks(table.column("text")):
+    def anchor_keys(roller: Roller, texts: pa.ChunkedArray) -> np.ndarray:
+        found = [np.zeros(0, np.uint64)]
+        for _, _, text, bounds in _chunks(texts):
             anchor = np.unique(_anchors(text, bounds, least)[1])
             found.append(keys_of(roller, text, anchor, tail) >> shift << shift)
-        return runs(table.column("shard")[0].as_py(), np.concatenate(found), ranges)
+        return np.concatenate(found)
+
+    def anchors(table: pa.Table) -> pa.Table:
+        return runs(table.column("shard")[0].as_py(), anchor_keys(Roller(), table.column("text")), ranges)
 
     def candidates(roller: Roller, text: np.ndarray, bounds: np.ndarray, hits: np.ndarray) -> np.ndarray:
         starts, anchor = _anchors(text, bounds, least)
@@ -174,9 +178,8 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
         return starts[among(keys_of(roller, text, own, tail) >> shift << shift, hits)[which]]
 
     def sort_suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
-        if not table.num_rows or not found.num_rows:
-            return runs(0, np.zeros(0, np.uint64), ranges)
-        roller, hits, out = Roller(), answered(found), [np.zeros(0, np.uint64)]
+        roller, out = Roller(), [np.zeros(0, np.uint64)]
+        hits = answered(found, anchor_keys(roller, table.column("text")))
         parts: dict[bytes, bool] = {}  # each candidate region once, and whether it came again
         size = 0
 
@@ -214,13 +217,15 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     schema = T.StructType([dealt.schema["row_"], T.StructField("kept", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in names[2:]]])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
-        roller = Roller()
-        hits, strings = (answered(found.filter(pa.array([s == k for s in found.column("step").to_pylist()], pa.bool_()))) for k in (1, 2))
+        roller, texts = Roller(), table.column("text")
+        near, repeats = (found.filter(pc.equal(found.column("step"), k)) for k in (1, 2))
+        hits = answered(near, anchor_keys(roller, texts))
+        own = [(s, keys_of(roller, t, s, least)) for _, _, t, b in _chunks(texts) for s in [candidates(roller, t, b, hits)]]
+        strings = answered(repeats, np.concatenate([np.zeros(0, np.uint64), *[k for _, k in own]]))
         kept: list[bytes] = []
         counts: list[tuple[int, int, int]] = []
-        for _, _, text, bounds in _chunks(table.column("text")):
-            starts = candidates(roller, text, bounds, hits) if len(strings) else np.zeros(0, np.int64)
-            starts = starts[among(keys_of(roller, text, starts, least), strings)] if len(starts) else starts
+        for (_, _, text, bounds), (starts, keys) in zip(_chunks(texts), own, strict=True):
+            starts = starts[among(keys, strings)]
             gone = covered(starts, least, len(text))
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 g = gone[a:b]
