@@ -12,7 +12,7 @@ from cumulus.sources.tables import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-_WORDS = F.lit(r"[^\x20\x09-\x0D]+")
+_WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -22,7 +22,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def _words_of(text: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), _WORDS, F.lit(0))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORDS), F.lit(0))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
