@@ -3,8 +3,8 @@
 Writes, for every user with hits on D, (day of month - 1) zeros followed by
 the day's hit count, replacing only D's month and metric in the target table
 (partitioned by month_start and metric_name).  ``--step`` instead reads the
-stored month arrays and writes D's slot into them (reruns and skipped days
-keep arrays aligned).
+stored month arrays and writes D's slot into them; days of the month skipped
+since the last one stored are counted first.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from cumulus.jobs.periodic import read_stored
 from cumulus.operators import metric_arrays
 from cumulus.session import job_session
 from cumulus.sources.sinks import overwrite_partitions
@@ -25,21 +25,28 @@ METRIC = "site_hits"
 
 
 def _stored_month(spark: SparkSession, table: str, month: dt.date):
-    try:
-        return spark.read.parquet(table).where((F.col("month_start") == F.lit(month)) & (F.col("metric_name") == METRIC))
-    except AnalysisException:
+    stored = read_stored(spark, table)
+    if stored is None:
         return spark.createDataFrame([], SCHEMA)
+    return stored.where((F.col("month_start") == F.lit(month)) & (F.col("metric_name") == METRIC))
 
 
 def run_day(spark: SparkSession, events_path: str, table: str, day: dt.date, step: bool = False) -> None:
-    counts = metric_arrays.daily_counts(spark.read.parquet(events_path), "user_id", "event_time", day, day)
-    if step:
-        prev = _stored_month(spark, table, day.replace(day=1)).select(*[c.split()[0] for c in SCHEMA.split(", ")])
+    """Write the arrays of ``day``'s month up to that day."""
+    events = spark.read.parquet(events_path)
+    if not step:
+        counts = metric_arrays.daily_counts(events, "user_id", "event_time", day, day)
+        overwrite_partitions(metric_arrays.metric_array_seed(counts, "user_id", day, METRIC), table, ["month_start", "metric_name"])
+        return
+    month = day.replace(day=1)
+    written = _stored_month(spark, table, month).agg(F.max(F.size("metric_array"))).first()[0] or 0
+    for n in range(min(written + 1, day.day), day.day + 1):
+        now = day.replace(day=n)
+        counts = metric_arrays.daily_counts(events, "user_id", "event_time", now, now)
+        prev = _stored_month(spark, table, month).select(*[c.split()[0] for c in SCHEMA.split(", ")])
         # The month is read from the table being replaced, so cut the lineage first.
-        rows = metric_arrays.metric_array_step(prev.checkpoint(), counts, "user_id", day, METRIC)
-    else:
-        rows = metric_arrays.metric_array_seed(counts, "user_id", day, METRIC)
-    overwrite_partitions(rows, table, ["month_start", "metric_name"])
+        rows = metric_arrays.metric_array_step(prev.checkpoint(), counts, "user_id", now, METRIC)
+        overwrite_partitions(rows, table, ["month_start", "metric_name"])
 
 
 def main(argv=None) -> None:

@@ -11,20 +11,26 @@ from pyspark.sql.utils import AnalysisException
 from cumulus.sources.sinks import overwrite_partitions
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if its folder does not exist yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_partition(spark: SparkSession, path: str, column: str, value, schema: str) -> DataFrame:
     """Rows of one partition of a stored table, or no rows when the table or partition is absent."""
-    try:
-        return spark.read.parquet(path).where(F.col(column) == F.lit(value))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_stored(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col(column) == F.lit(value))
 
 
 def stored_periods(spark: SparkSession, path: str, column: str) -> list:
     """Partition values already written (one small row per period)."""
-    try:
-        return sorted(r[0] for r in spark.read.parquet(path).select(column).distinct().collect())
-    except AnalysisException:
-        return []
+    stored = read_stored(spark, path)
+    return [] if stored is None else sorted(r[0] for r in stored.select(column).distinct().collect())
 
 
 def advance(

@@ -71,7 +71,7 @@ def later_same_day_counts(
 ) -> DataFrame:
     """Per distinct (user, step, time) event: later events and later goal events that day.
 
-    Counts are a suffix sum over the day.  The day is cut into minutes: within
+    Counts are a running sum over the day from its end, so each row is added once.  The day is cut into minutes: within
     a minute a window counts strictly later events; whole later minutes come
     from per-minute totals (at most 1440 rows per user-day).
     """
@@ -88,14 +88,14 @@ def later_same_day_counts(
         )
         .withColumn("minute", F.floor(F.col("t") / F.lit(60_000_000)))
     )
-    later = Window.partitionBy(user, "day", "minute").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(user, "day", "minute").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
     within = e.select(
         user, step, "day", "minute",
         F.count(F.lit(1)).over(later).alias("n_in"),
         F.coalesce(F.sum("g").over(later), F.lit(0)).alias("g_in"),
     )
     minutes = e.groupBy(user, "day", "minute").agg(F.count(F.lit(1)).alias("n"), F.sum("g").alias("gs"))
-    after = Window.partitionBy(user, "day").orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(user, "day").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
     minutes = minutes.select(
         user, "day", "minute",
         F.coalesce(F.sum("n").over(after), F.lit(0)).alias("n_after"),
