@@ -1,8 +1,9 @@
-"""Advancing a period-partitioned table one period at a time."""
+"""Advancing period-partitioned tables one period at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,21 @@ from pyspark.sql.utils import AnalysisException
 from cumulus.sources.sinks import overwrite_partitions
 
 
+@dataclass(frozen=True)
+class PeriodicTable:
+    """A table that holds, for each period, its rows as of that period.
+
+    ``build(period)`` makes one period from the source in a single pass and
+    ``step(prev, period)`` makes it from the stored period before; both give the
+    same rows.
+    """
+
+    name: str
+    build: Callable[[object], DataFrame]
+    step: Callable[[DataFrame, object], DataFrame]
+    column: str = "date"
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None if its folder does not exist yet; any other fault is raised."""
     try:
@@ -33,6 +49,16 @@ def stored_periods(spark: SparkSession, path: str, column: str) -> list:
     return [] if stored is None else sorted(r[0] for r in stored.select(column).distinct().collect())
 
 
+def write_period(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace one period of a table, also when the new period has no rows; other periods stay."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def read_period(spark: SparkSession, path: str, column: str, value) -> DataFrame:
+    """One stored period, without listing the files of the others."""
+    return spark.read.option("basePath", path).parquet(f"{path}/{column}={value}")
+
+
 def advance(
     spark: SparkSession,
     path: str,
@@ -49,3 +75,25 @@ def advance(
     """
     prev = read_partition(spark, path, column, prev_value, schema)
     overwrite_partitions(step(prev), path, [column])
+
+
+def catch_up(spark: SparkSession, root: str, table: PeriodicTable, first, last, following: Callable) -> list:
+    """Write every period after the newest stored one up to ``last``; return the periods written.
+
+    A table that has no period yet starts with ``first``, built in one pass.
+    Periods already stored are left as they are, so a second run writes nothing.
+    A table that exists but cannot be read is an error.
+    """
+    path = f"{root}/{table.name}"
+    stored = max(stored_periods(spark, path, table.column), default=None)
+    period = first if stored is None else following(stored)
+    written = []
+    while period <= last:
+        if stored is None:
+            rows = table.build(period)
+        else:
+            rows = table.step(read_period(spark, path, table.column, stored), period)
+        write_period(rows, path, table.column, period)
+        written.append(period)
+        stored, period = period, following(period)
+    return written

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import epoch_seconds, month_start, utc_date
+from cumulus.sources.sinks import overwrite_partitions
 
 
 def utc_midnight(d: dt.date) -> dt.datetime:
@@ -246,6 +247,28 @@ def sketch_estimate(col: str = "sketch") -> Column:
     return F.hll_sketch_estimate(col).cast("double")
 
 
+def write_daily_sketches(events: DataFrame, path: str, key: str = "host", visitor: str = "user_id", ts: str = "event_time") -> None:
+    """Store one sketch of known visitors and the exact hits per key and UTC day, replacing the days in ``events``."""
+    known = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(visitor).isNotNull())
+    daily = known.groupBy(utc_date(ts).alias("date"), key).agg(
+        F.hll_sketch_agg(visitor, SKETCH_LG_K).alias("sketch"), F.count(F.lit(1)).alias("num_hits")
+    )
+    overwrite_partitions(daily.repartition("date"), path, ["date"])
+
+
+def sketch_rollup(daily: DataFrame, key: str = "host") -> DataFrame:
+    """Estimated visitors and hits by day and by month, both from stored daily sketches."""
+    days = daily.select(F.lit("day").alias("grain"), F.col("date").alias("period_start"), key, "sketch", "num_hits")
+    months = (
+        daily.groupBy(month_start("date").alias("period_start"), key)
+        .agg(F.hll_union_agg("sketch").alias("sketch"), F.sum("num_hits").alias("num_hits"))
+        .select(F.lit("month").alias("grain"), "period_start", key, "sketch", "num_hits")
+    )
+    return days.unionByName(months).select(
+        "grain", "period_start", key, sketch_estimate().alias("approx_visitors"), "num_hits"
+    )
+
+
 def approx_monthly_visitors(events: DataFrame, key: str = "host", visitor: str = "user_id", ts: str = "event_time") -> DataFrame:
     """Estimated distinct known visitors and exact known hits per (month, key)."""
     base = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(visitor).isNotNull()).select(

@@ -7,9 +7,10 @@ join of a vertex to its outgoing edges), so no graph library is involved.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.props import json_props
@@ -81,6 +82,51 @@ def pair_edges(pairs: DataFrame, vtype: str) -> DataFrame:
     )
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All vertices, or all edges, as one table."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def size_report(vertices: DataFrame, edges: DataFrame, vertex_types: Sequence[str], edge_types: Sequence[str]) -> DataFrame:
+    """Rows per vertex and edge type, zeros included, and the edges with an end that is no vertex."""
+    ends = vertices.select("identifier", "type").distinct().withColumn("found", F.lit(True))
+    linked = edges.select("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
+    for end in ("subject", "object"):
+        named = ends.toDF(f"{end}_identifier", f"{end}_type", f"{end}_found")
+        linked = linked.join(named, [f"{end}_identifier", f"{end}_type"], "left")
+    dangling = F.col("subject_found").isNull() | F.col("object_found").isNull()
+    counts = vertices.groupBy(F.lit("vertex").alias("element"), "type").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.lit(0).cast("bigint").alias("num_dangling")
+    ).unionByName(
+        linked.groupBy(F.lit("edge").alias("element"), F.col("edge_type").alias("type")).agg(
+            F.count(F.lit(1)).alias("num_rows"), F.count_if(dangling).alias("num_dangling")
+        )
+    )
+    declared = [("vertex", t) for t in vertex_types] + [("edge", t) for t in edge_types]
+    types = vertices.sparkSession.createDataFrame(declared, "element string, type string")
+    return types.join(counts, ["element", "type"], "left").fillna(0)
+
+
+def degrees_of_separation(spark: SparkSession, links: DataFrame, member: str, group: str, start, path: str) -> DataFrame:
+    """Fewest shared groups that lead from ``start`` to each member it can reach, as (member, degrees).
+
+    ``links`` has one row per member and group.  Each degree is written under
+    ``path`` and the next one starts from those files, so long chains build no
+    deep plan.  A group is expanded at most twice, and never into pairs.
+    """
+    found = links.where(F.col(member) == F.lit(start)).select(member).distinct()
+    degree = 0
+    while True:
+        found.write.parquet(f"{path}/degrees={degree}")
+        newest = spark.read.parquet(f"{path}/degrees={degree}")
+        reached = spark.read.parquet(path)
+        if newest.isEmpty():
+            return reached
+        groups = links.join(newest, member, "left_semi").select(group).distinct()
+        found = links.join(groups, group, "left_semi").select(member).distinct().join(reached, member, "left_anti")
+        degree += 1
+
+
 def vertex_edge_report(vertices: DataFrame, edges: DataFrame, vertex_type: str) -> DataFrame:
     """Join each vertex to its outgoing edges and read properties of both.
 

@@ -85,6 +85,36 @@ def metric_array_step(prev: DataFrame, counts_of_day: DataFrame, key: str, day,
     return keep.select(key, "month_start", "metric_name", "metric_array").unionByName(upd)
 
 
+def month_to_date(daily: DataFrame, key: str, measures, as_of) -> DataFrame:
+    """Per key, one array for each of ``measures`` with a slot for every day of the month up to ``as_of``.
+
+    ``daily`` holds one row per key and ``day`` of that month; idle days are 0.
+    """
+    as_of = as_date(as_of)
+    slots = F.sequence(F.lit(1), F.lit(as_of.day))
+    entry = F.struct(F.dayofmonth("day").alias("k"), F.struct(*measures).alias("v"))
+    per = daily.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+
+    def array_of(m):
+        return F.transform(slots, lambda i: F.coalesce(F.col("by_day")[i][m], F.lit(0)).cast("bigint"))
+
+    return per.select(key, *[array_of(m).alias(m) for m in measures], F.lit(as_of).alias("date"))
+
+
+def month_to_date_step(prev: DataFrame, today: DataFrame, key: str, measures, day) -> DataFrame:
+    """Advance :func:`month_to_date` arrays from the day before; ``today`` holds the day's measures."""
+    day = as_date(day)
+    now = today.select(key, *[F.col(m).alias(f"now_{m}") for m in measures])
+    idle = F.array_repeat(F.lit(0).cast("bigint"), day.day - 1)
+
+    def grown(m):
+        return F.array_append(F.coalesce(F.col(m), idle), F.coalesce(F.col(f"now_{m}"), F.lit(0)).cast("bigint"))
+
+    return prev.select(key, *measures).join(now, key, "full").select(
+        key, *[grown(m).alias(m) for m in measures], F.lit(day).alias("date")
+    )
+
+
 def metric_array_rollup(arrays: DataFrame, group_cols=("metric_name", "month_start")) -> DataFrame:
     """Sum arrays by position across keys and emit one value per metric and date.
 

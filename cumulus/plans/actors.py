@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators import dimensions, scd
+from cumulus.operators import dimensions, graph, scd
+from cumulus.session import run_dir
 from cumulus.sources.tables import read_table
 
 LAST_YEAR = 2024
@@ -60,3 +61,15 @@ def actors_history_scd_incremental(spark: SparkSession, base: str, year: int = L
     runs = scd.scd2_step(history, snap, ["actorid"], TRACKED, year, "start_year", "end_year")
     dated = scd.years_to_dates(runs, year, "start_year", "end_year")
     return dated.join(_names(films, year), "actorid").select(*HISTORY_COLUMNS)
+
+
+def actor_degrees_of_separation(spark: SparkSession, base: str, start: str | None = None) -> DataFrame:
+    """How many shared films separate each actor from ``start`` (default: the one with most credits); NULL if none do."""
+    films = read_table(spark, base, "actor_films").where(F.col("actorid").isNotNull())
+    credits = films.where(F.col("filmid").isNotNull()).select("actorid", "filmid").distinct()
+    if start is None:
+        most = credits.groupBy("actorid").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "actorid").first()
+        start = most and most.actorid
+    degrees = graph.degrees_of_separation(spark, credits, "actorid", "filmid", start, run_dir(spark, "actor_degrees"))
+    names = films.groupBy("actorid").agg(F.min("actor").alias("actor"))
+    return names.join(degrees, "actorid", "left").select("actorid", "actor", "degrees")

@@ -97,6 +97,16 @@ def graph_plays_in_edges(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def plays_on_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One plays_on edge from each player to each team played for, with the games and points there."""
+    d = _details(spark, base).where(F.col("player_id").isNotNull() & F.col("team_id").isNotNull())
+    per_game = d.groupBy("player_id", "team_id", "game_id").agg(F.max("pts").alias("pts"))
+    per_team = per_game.groupBy("player_id", "team_id").agg(F.count("game_id").alias("num_games"), F.sum("pts").alias("points"))
+    return graph.membership_edges(
+        per_team, "player_id", "player", "team_id", "team", "plays_on", {"num_games": F.col("num_games"), "points": F.col("points")}
+    )
+
+
 def player_pair_edges(spark: SparkSession, base: str) -> DataFrame:
     rows = _player_game_rows(spark, base)
     pairs = graph.cooccurrence_pairs(rows, "game_id", "player_id", "team_abbreviation", "pts")
@@ -117,9 +127,11 @@ def player_pair_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scored_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Box scores joined to their games, exact repeats once, with points and season defaults."""
+    """Box scores joined to the one header of their game, exact repeats once, with points and season defaults."""
     d = _details(spark, base).distinct()
-    g = _games(spark, base).distinct().select("game_id", "season", "home_team_id", "visitor_team_id", "home_team_wins")
+    g = facts.dedupe_games(_games(spark, base).where(F.col("game_id").isNotNull())).select(
+        "game_id", "season", "home_team_id", "visitor_team_id", "home_team_wins"
+    )
     j = d.join(g, "game_id")
     return j.select(
         "game_id",
@@ -185,9 +197,10 @@ def top_scorer_in_one_season(spark: SparkSession, base: str) -> DataFrame:
 
 def team_with_most_wins(spark: SparkSession, base: str) -> DataFrame:
     """The (city, abbreviation) team with the most distinct won games."""
-    rows = _scored_rows(spark, base)
-    per = rows.groupBy("team_abbreviation", "team_city").agg(
-        F.countDistinct(F.when(F.col("won"), F.col("game_id"))).alias("total_wins")
+    teams = _details(spark, base).select("game_id", "team_id", "team_abbreviation", "team_city").distinct()
+    headers = _games(spark, base).select("game_id", "home_team_id", "visitor_team_id", "home_team_wins").distinct()
+    per = teams.join(headers, "game_id").groupBy("team_abbreviation", "team_city").agg(
+        F.countDistinct(F.when(facts.team_won(), F.col("game_id"))).alias("total_wins")
     )
     return dashboards.top_k(
         per,
@@ -230,7 +243,10 @@ GROUP BY game_id, team_id, player_id HAVING count(*) > 1
 
 _GAME_ROWS = """
 WITH d AS (SELECT DISTINCT * FROM game_details),
-     g AS (SELECT game_id, season, home_team_id, visitor_team_id, home_team_wins FROM (SELECT DISTINCT * FROM games)),
+     g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY home_team_wins IS NULL,
+                                pts_home DESC NULLS LAST, game_date_est NULLS LAST, game_status_text NULLS LAST,
+                                home_team_id NULLS LAST, visitor_team_id NULLS LAST, season NULLS LAST) AS rn
+                          FROM games WHERE game_id IS NOT NULL) WHERE rn = 1),
      r AS (SELECT d.game_id, d.player_name, d.team_abbreviation, d.team_city, coalesce(g.season, 0) AS season,
                   coalesce(CAST(d.pts AS DOUBLE), 0) AS pts,
                   (d.team_id = g.home_team_id AND g.home_team_wins = 1)
@@ -262,9 +278,11 @@ SELECT player_name, season, sum(pts) AS total_points FROM r GROUP BY 1, 2
 ORDER BY total_points DESC, player_name ASC NULLS LAST, season ASC LIMIT 1
 """
 
-TEAM_WITH_MOST_WINS_SQL = f"""
-{_GAME_ROWS}
-SELECT team_abbreviation, team_city, count(DISTINCT CASE WHEN won THEN game_id END) AS total_wins FROM r
+TEAM_WITH_MOST_WINS_SQL = """
+SELECT team_abbreviation, team_city,
+       count(DISTINCT CASE WHEN (d.team_id = g.home_team_id AND g.home_team_wins = 1)
+                             OR (d.team_id = g.visitor_team_id AND g.home_team_wins = 0) THEN d.game_id END) AS total_wins
+FROM game_details d JOIN games g ON d.game_id = g.game_id
 GROUP BY 1, 2 ORDER BY total_wins DESC, team_abbreviation ASC NULLS LAST, team_city ASC NULLS LAST LIMIT 1
 """
 

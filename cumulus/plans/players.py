@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.jobs.player_tables import FIRST_SEASON, LAST_SEASON, TRACKED
 from cumulus.operators import dimensions, growth, scd
 from cumulus.sources.tables import read_table
 
-FIRST_SEASON, LAST_SEASON = 1996, 2024
-
 
 def _rows(spark: SparkSession, base: str, last: int = LAST_SEASON) -> DataFrame:
     return dimensions.player_season_rows(read_table(spark, base, "player_seasons"), FIRST_SEASON, last)
@@ -44,9 +43,6 @@ def players_inactive(spark: SparkSession, base: str, season: int = LAST_SEASON)
     return dimensions.inactive_entities(rows, "player_name", "season", season)
 
 
-TRACKED = ["scoring_class", "is_active"]
-
-
 def _tier_states(rows: DataFrame, last: int) -> DataFrame:
     return dimensions.players_backfill(rows, last).select("player_name", "current_season", *TRACKED)
 

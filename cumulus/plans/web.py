@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.jobs import web_tables
 from cumulus.operators import activity, dashboards, funnels, growth, metric_arrays
 from cumulus.operators.activity import as_date
+from cumulus.session import run_dir
 from cumulus.sources.sinks import insert_ignore
 from cumulus.sources.tables import read_table
 
@@ -25,22 +27,9 @@ def _user_days(spark: SparkSession, base: str, since=None, until=None) -> DataFr
     return activity.active_days(_events(spark, base), USER, "event_time", since, until)
 
 
-def device_browsers(devices: DataFrame, unknown: str | None = None) -> DataFrame:
-    """One browser per device id: the smallest non-NULL browser_type of its catalog rows."""
-    b = devices.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min("browser_type").alias("browser_type"))
-    if unknown is not None:
-        b = b.select("device_id", F.coalesce("browser_type", F.lit(unknown)).alias("browser_type"))
-    return b
-
-
 def _device_days(spark: SparkSession, base: str, until=None, unknown: str | None = None) -> DataFrame:
     """Distinct (user, device, browser, UTC date) for events on catalogued devices."""
-    ev = _events(spark, base).where(
-        F.col(USER).isNotNull() & F.col("device_id").isNotNull() & activity.time_range_filter("event_time", None, until)
-    )
-    days = ev.select(USER, "device_id", activity.utc_date("event_time").alias("active_date")).distinct()
-    browsers = device_browsers(read_table(spark, base, "devices"), unknown)
-    return days.join(browsers, "device_id")
+    return web_tables.device_days(_events(spark, base), read_table(spark, base, "devices"), None, until, unknown)
 
 
 # ---------------------------------------------------------------- date lists
@@ -64,7 +53,7 @@ def users_cumulated_job_rows(spark: SparkSession, base: str, day="2025-01-31") -
     return activity.datelist_step(prev, today, USER, day, newest_first=False)
 
 
-DEVICE_KEYS = [USER, "device_id", "browser_type"]
+DEVICE_KEYS = web_tables.DEVICE_KEYS
 
 
 def user_devices_cumulated(spark: SparkSession, base: str, day="2025-01-31") -> DataFrame:
@@ -129,6 +118,30 @@ def users_cumulated_range_backfill(spark: SparkSession, base: str, start="2025-0
     )
 
 
+def web_tables_catch_up(spark: SparkSession, base: str, stored="2025-01-29", day="2025-02-02") -> DataFrame:
+    """Advance six activity tables, built as of ``stored``, to ``day``; rows and active keys of each day after it."""
+    stored, day = as_date(stored), as_date(day)
+    events, devices = _events(spark, base), read_table(spark, base, "devices")
+    root = run_dir(spark, "web_tables")
+    web_tables.run(spark, events, devices, root, stored, stored)
+    web_tables.run(spark, events, devices, root, stored, day)
+    return web_tables.run_report(spark, root).where(F.col("date") > F.lit(stored))
+
+
+def user_devices_step_chain(spark: SparkSession, base: str, start="2025-01-01", end="2025-02-28") -> DataFrame:
+    """The per-device date lists of every day of a range, each written from the stored day before."""
+    root = run_dir(spark, "user_devices_chain")
+    devices = read_table(spark, base, "devices")
+    return web_tables.chain_user_devices(spark, _events(spark, base), devices, root, as_date(start), as_date(end))
+
+
+def host_visitor_sketches(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct visitors and exact hits per host, by day and, merged from the stored days, by month."""
+    path = run_dir(spark, "host_visitor_sketches")
+    activity.write_daily_sketches(_events(spark, base), path, "host", USER)
+    return activity.sketch_rollup(spark.read.parquet(path), "host")
+
+
 # ---------------------------------------------------------------- bitmasks
 
 

@@ -70,7 +70,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """``CREATE TABLE AS``: write a result, replacing what was there."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -152,8 +152,8 @@ def write_lookup_layout(df: DataFrame, path: str, key: str, num_files: int | Non
     files gives tight Parquet min/max statistics, so a key filter reads few
     row groups.  Range bounds are sampled, so a hot key does not fill one file.
     """
-    n = num_files or df.rdd.getNumPartitions()
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(num_files, key) if num_files else df.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 def stored_size(spark: SparkSession, path: str) -> DataFrame:
