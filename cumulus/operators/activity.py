@@ -85,8 +85,12 @@ def full_merge(prev: DataFrame, cur: DataFrame, keys) -> DataFrame:
     """Full outer join of two periods on ``keys`` with NULL equal to NULL, keys coalesced.
 
     Key columns may be NULL (a device without a browser type); a plain
-    ``USING`` join would never merge such rows across periods.
+    ``USING`` join would never merge such rows across periods.  A key of one
+    column is never NULL in an activity table, so there the plain join serves,
+    which keeps the partitioning of both sides.
     """
+    if len(keys) == 1:
+        return prev.join(cur, list(keys), "full")
     p, c = prev.alias("_p"), cur.alias("_c")
     cond = None
     for k in keys:
@@ -207,20 +211,10 @@ def monthly_reduced(
     set is reduced to distinct (month, key, visitor) rows before it is
     collected, so repeated hits of a heavy visitor cost one row.
     """
-    base = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
-        month_start(utc_date(ts)).alias("month"), key, visitor
-    )
-    hits = base.groupBy("month", key).agg(F.count(visitor).alias("hit_array"))
-    visitors = (
-        base.where(F.col(visitor).isNotNull()).select("month", key, visitor).distinct()
-        .groupBy("month", key)
-        .agg(F.sort_array(F.collect_list(visitor)).alias("unique_visitors"))
-    )
-    return hits.join(visitors, ["month", key], "left").select(
-        "month",
-        key,
-        "hit_array",
-        F.coalesce("unique_visitors", F.array().cast(f"array<{dict(events.dtypes)[visitor]}>")).alias("unique_visitors"),
+    known = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    per_visitor = known.groupBy(month_start(utc_date(ts)).alias("month"), key, visitor).agg(F.count(visitor).alias("hits"))
+    return per_visitor.groupBy("month", key).agg(
+        F.sum("hits").alias("hit_array"), F.sort_array(F.collect_list(visitor)).alias("unique_visitors")
     )
 
 

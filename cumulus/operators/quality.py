@@ -18,14 +18,12 @@ def rule_row(table: str, rule: str, violations: DataFrame) -> DataFrame:
     return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("bigint"))
 
 
-def count_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Several row-level rules of one table in one aggregate pass."""
-    agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in rules.items()])
-    out = None
-    for name in rules:
-        r = agg.select(F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("violations"))
-        out = r if out is None else out.unionByName(r)
-    return out
+def count_rules(df: DataFrame, table: str, rules: dict[str, Column], weight: str | None = None) -> DataFrame:
+    """Several row-level rules of one table in one pass; a row counts ``weight`` times if that column is given."""
+    times = F.col(weight) if weight else F.lit(1)
+    agg = df.agg(*[F.coalesce(F.sum(F.when(cond, times)), F.lit(0)).cast("bigint").alias(name) for name, cond in rules.items()])
+    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations")) for name in rules])
+    return agg.select(F.inline(rows)).select(F.lit(table).alias("table_name"), "rule", "violations")
 
 
 def unique_rule(df: DataFrame, table: str, rule: str, keys: Sequence[str]) -> DataFrame:

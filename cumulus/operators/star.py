@@ -74,10 +74,14 @@ def top_by_filtered_sum(df: DataFrame, where: Column, keys: Sequence[str], measu
 def compare_layouts(df: DataFrame, candidates: Sequence[str], root: str) -> DataFrame:
     """Write ``df`` once per candidate sort order (sorted within files) and report rows and bytes.
 
-    A candidate is a comma-separated column list, or ``"none"`` for no sort.
+    A candidate is a comma-separated column list, or ``"none"`` for no sort.  The
+    rows are computed once; every candidate sorts the stored copy.
     """
     reports = []
     spark = df.sparkSession
+    unsorted = f"{root.rstrip('/')}/rows"
+    df.write.mode("overwrite").parquet(unsorted)
+    df = spark.read.parquet(unsorted)
     for cand in candidates:
         cols = [] if cand == "none" else [c.strip() for c in cand.split(",")]
         path = f"{root.rstrip('/')}/{cand.replace(',', '__')}"

@@ -16,15 +16,18 @@ def table_constraint_report(spark: SparkSession, base: str) -> DataFrame:
         return read_table(spark, base, name)
 
     known = t("devices").where(F.col("device_id").isNotNull()).select("device_id").distinct().withColumn("_known", F.lit(True))
-    events = t("web_events").select("user_id", "device_id").join(known, "device_id", "left")
+    # The log is reduced to its devices before it meets the catalog.
+    per_device = t("web_events").groupBy("device_id", F.col("user_id").isNull().alias("anonymous")).agg(F.count(F.lit(1)).alias("n"))
+    events = per_device.join(known, "device_id", "left")
     parts = [
         quality.count_rules(
             events,
             "web_events",
             {
-                "user_id_not_null": F.col("user_id").isNull(),
+                "user_id_not_null": F.col("anonymous"),
                 "device_known": F.col("device_id").isNotNull() & F.col("_known").isNull(),
             },
+            weight="n",
         ),
         quality.unique_rule(t("devices"), "devices", "device_id_unique", ["device_id"]),
         quality.unique_rule(t("games"), "games", "game_id_unique", ["game_id"]),

@@ -313,16 +313,17 @@ DEVICE_DASHBOARD_SETS = {
 
 def device_hits_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Hits by OS, device type and browser together and each alone, labelled by grain."""
-    ev = _events(spark, base).select("device_id")
+    per_device = _events(spark, base).groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
     dev = device_types(read_table(spark, base, "devices"))
-    joined = ev.join(dev, "device_id").select(
-        *[F.coalesce(c, F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")]
+    joined = per_device.join(dev, "device_id").select(
+        "hits",
+        *[F.coalesce(c, F.lit("unknown")).alias(c) for c in ("os_type", "device_type", "browser_type")],
     )
     return dashboards.labelled_grouping_sets(
         joined,
         DEVICE_DASHBOARD_SETS,
         ["os_type", "device_type", "browser_type"],
-        [F.count(F.lit(1)).alias("number_of_hits")],
+        [F.sum("hits").alias("number_of_hits")],
     )
 
 
