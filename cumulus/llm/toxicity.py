@@ -3,16 +3,20 @@
 Labels mark whole documents, while offence sits in single sentences.  Each
 sentence gets a probability from its words, and a document is toxic if at least
 one of its sentences is: one minus the product of their complements
-(*noisy-or*).  Training fits the word weights to document labels through that
+(*noisy-or*).  Training fits the weights to document labels through that
 formula, so the weights also tell which sentences offend.
+
+Weights belong to whole words and to *stems*, the beginnings of longer words, so
+that inflected and compounded forms that the labelled documents lack count too.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,29 +28,55 @@ SAMPLE_DOCS = 16_000
 SAMPLE_CHARS = 40_000_000
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
+#: Letters of the shortest and longest stems.
+STEM = (4, 16)
 
 SCORES = "doc_id long, score double, sentences array<struct<start:int,end:int,score:double>>"
 
 
+def _stems_of(word: str) -> list[str]:
+    """Beginnings that the word goes on from, then the whole word, marked by a space at its end."""
+    return [*(word[:k] for k in range(STEM[0], min(STEM[1] + 1, len(word)))), f"{word} "]
+
+
+class Stems:
+    """Finds the longest known stem of each word."""
+
+    def __init__(self, known: Iterable[str]) -> None:
+        self.known = frozenset(known)
+        self.heads = frozenset(s.rstrip()[: STEM[0]] for s in self.known)
+
+    def of(self, sentence: str) -> list[str]:
+        """The different stems in a lower-case sentence, in alphabetical order."""
+        heads, n = self.heads, STEM[0]
+        words = {w for w in _WORD.findall(sentence) if w[:n] in heads}
+        found = (next((s for s in reversed(_stems_of(w)) if s in self.known), None) for w in words)
+        return sorted({s for s in found if s})
+
+
 @dataclass(frozen=True)
 class SentenceModel:
-    """Weights of words for a sentence's log-odds of being toxic."""
+    """Weights of stems for a sentence's log-odds of being toxic."""
 
     bias: float
     weights: dict[str, float]
 
+    @cached_property
+    def stems(self) -> Stems:
+        return Stems(self.weights)
+
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Probability that a text is toxic, and (start, end, probability) of sentences at 0.5 or more."""
-        calm, found, clean, weights = 0.0, [], 0, self.weights
+        calm, found, clean, weights, stems = 0.0, [], 0, self.weights, self.stems
         lowered = text.lower()
         if len(lowered) != len(text):
             lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         for m in _SENTENCE.finditer(lowered):
-            hits = {w for w in _WORD.findall(m[0]) if w in weights}
+            hits = stems.of(m[0])
             if not hits:
                 clean += 1
                 continue
-            z = self.bias + sum(weights[w] for w in sorted(hits))
+            z = self.bias + sum(weights[w] for w in hits)
             calm -= np.logaddexp(0.0, z)
             if z >= 0:
                 found.append((m.start(), m.end(), float(1 / (1 + np.exp(-z)))))
@@ -54,55 +84,83 @@ class SentenceModel:
         return float(-np.expm1(calm)), found
 
 
-def fit(texts: list[str], labels: list[int], rounds: int = 400, least_docs: int = 3, least_link: float = 3.0) -> SentenceModel:
+def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_link: float) -> dict[str, float]:
+    """Stems that toxic documents have more often than others, each with its log-odds ratio.
+
+    A stem counts if it is in at least ``least_docs`` documents and its share among
+    toxic ones exceeds that among others by ``least_link`` standard errors.  Of
+    stems in the same documents only the longest stays; a stem stays beside a
+    shorter one only if its link is no weaker.
+    """
+    in_toxic: Counter[str] = Counter()
+    in_others: Counter[str] = Counter()
+    for text, y in zip(texts, toxic, strict=True):
+        if y:
+            in_toxic.update({s for w in set(_WORD.findall(text.lower())) for s in _stems_of(w)})
+    for text, y in zip(texts, toxic, strict=True):
+        if not y:
+            in_others.update({s for w in set(_WORD.findall(text.lower())) for s in _stems_of(w) if s in in_toxic})
+    n_toxic, n_others = int(toxic.sum()), int((~toxic).sum())
+
+    def link(stem: str) -> float:
+        a, b = in_toxic[stem], in_others[stem]
+        p = (a + b) / len(texts)
+        error = np.sqrt(max(p * (1 - p), 1e-12) * (1 / n_toxic + 1 / n_others))
+        return float((a / n_toxic - b / n_others) / error) if a + b >= least_docs else 0.0
+
+    links = {s: x for s in in_toxic if (x := link(s)) > least_link}
+    for s in list(links):
+        shorter = s.rstrip()[:-1]
+        if shorter in links and (in_toxic[shorter], in_others[shorter]) == (in_toxic[s], in_others[s]):
+            links[shorter] = 0.0
+    return {
+        s: float(np.log((in_toxic[s] + 0.5) / (n_toxic + 1)) - np.log((in_others[s] + 0.5) / (n_others + 1)))
+        for s, x in sorted(links.items())
+        if x and x >= max((links.get(s[:k], 0.0) for k in range(STEM[0], len(s))), default=0.0)
+    }
+
+
+def fit(texts: list[str], labels: list[int], rounds: int = 400, least_docs: int = 3, least_link: float = 5.0, pull_back: float = 1e-4) -> SentenceModel:
     """Learn sentence weights from document labels by gradient steps on the noisy-or likelihood.
 
-    Candidates are words in at least ``least_docs`` documents whose share among
-    toxic documents exceeds that among others by ``least_link`` standard errors.
-    With labels of one kind only, the model always gives that kind's share.
+    Weights start from the log-odds ratios of ``linked_stems`` and are held near
+    them where the labels leave them open.  With labels of one kind only, the
+    model always gives that kind's share.
     """
     y = np.array(labels, float)
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.01
         return SentenceModel(float(np.log(share / (1 - share))), {})
-    seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    for text, label in zip(texts, labels, strict=True):
-        seen[label > 0].update(set(_WORD.findall(text.lower())))
-    n_toxic, n_docs = y.sum(), len(y)
-
-    def linked(word: str) -> bool:
-        a, b = seen[1][word], seen[0][word]
-        p = (a + b) / n_docs
-        error = np.sqrt(p * (1 - p) * (1 / n_toxic + 1 / (n_docs - n_toxic)))
-        return a + b >= least_docs and a / n_toxic - b / (n_docs - n_toxic) > least_link * error
-
-    number = {w: k for k, w in enumerate(sorted(filter(linked, seen[1])))}
+    n_docs = len(y)
+    usual = linked_stems(texts, y > 0, least_docs, least_link)
+    stems, number = Stems(usual), {s: k for k, s in enumerate(usual)}
     owner: list[int] = []
     pairs: list[tuple[int, int]] = []
     plain = np.zeros(n_docs)
     for d, text in enumerate(texts):
         for sentence in _SENTENCE.findall(text.lower()):
-            if hits := {number[w] for w in _WORD.findall(sentence) if w in number}:
-                pairs += [(len(owner), k) for k in hits]
+            if hits := stems.of(sentence):
+                pairs += [(len(owner), number[s]) for s in hits]
                 owner.append(d)
             else:
                 plain[d] += 1
     row, col = np.array(pairs, np.int64).reshape(-1, 2).T
     of = np.array(owner, np.int64)
-    w, bias = np.ones(len(number)), np.log(0.01)
+    start = np.array(list(usual.values()))
+    w, bias = start.copy(), np.log(0.01)
     square, square_bias = np.zeros(len(number)), 0.0
     for k in range(rounds):
         z = bias + np.bincount(row, w[col], len(of))
         p, p_plain = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
         calm = -np.bincount(of, np.logaddexp(0, z), n_docs) - plain * np.logaddexp(0, bias)
         pull = np.where(y > 0, np.exp(calm) / np.maximum(-np.expm1(calm), 1e-9), -1.0) / n_docs
-        step = np.bincount(col, (pull[of] * p)[row], len(number)) - 1e-5 * w
+        step = np.bincount(col, (pull[of] * p)[row], len(number)) - pull_back * (w - start)
         step_bias = (pull[of] * p).sum() + (pull * plain).sum() * p_plain
         square, square_bias = 0.9 * square + 0.1 * step**2, 0.9 * square_bias + 0.1 * step_bias**2
         rate = 0.3 / (1 + k / 40)
         w += rate * step / (np.sqrt(square) + 1e-6)
         bias += rate * step_bias / (np.sqrt(square_bias) + 1e-6)
-    return SentenceModel(float(bias), {x: float(w[k]) for x, k in number.items() if abs(w[k]) > 0.05})
+    return SentenceModel(float(bias), {x: float(w[k]) for x, k in number.items()})
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_docs: int = SAMPLE_DOCS, most_chars: int = SAMPLE_CHARS) -> SentenceModel:
