@@ -59,7 +59,7 @@ def _cut(text: bytes, gone: np.ndarray) -> str:
     parts, at = [], 0
     for word, drop in zip(_WORD.finditer(text), gone.tolist(), strict=True):
         if not drop:
-            parts.append(text[at : word.end()] if at or not parts else text[: word.end()])
+            parts.append(text[at : word.end()])
         at = word.end()
     return b"".join(parts).decode()
 

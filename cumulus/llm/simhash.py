@@ -195,16 +195,12 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, *k
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: that with the smallest ``doc_id``.
 
-    Rows without any word say nothing that could be repeated; they all stay.
+    Rows without any word are a group like others, so one of them stays.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "near_duplicates")
-    numbered = docs.select(F.struct(*docs.columns).alias("row_"), F.monotonically_increasing_id().alias("at_"))
-    numbered.write.parquet(path)
-    rows = spark.read.parquet(path)
-    worded = rows.where(F.coalesce("row_.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    grouped = group_near_duplicates(worded.select("row_.doc_id", "row_.text", "at_"), shingle, radius, "at_")
+    path = run_dir(docs.sparkSession, "near_duplicates")
+    docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row_"), F.monotonically_increasing_id().alias("at_")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    grouped = group_near_duplicates(rows.select("row_.doc_id", "row_.text", "at_"), shingle, radius, "at_")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "at_")
     first = grouped.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.at_").alias("at_"))
-    others = grouped.select("at_").join(first, "at_", "left_anti")
-    return rows.join(others, "at_", "left_anti").select("row_.*")
+    return rows.join(first, "at_", "left_semi").select("row_.*")
