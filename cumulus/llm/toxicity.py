@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 #: Letters of the shortest and longest stems.
 STEM = (4, 16)
+#: Words whose stems are remembered at a time.
+KNOWN_WORDS = 300_000
 
 SCORES = "doc_id long, score double, sentences array<struct<start:int,end:int,score:double>>"
 
@@ -39,19 +42,38 @@ def _stems_of(word: str) -> list[str]:
     return [*(word[:k] for k in range(STEM[0], min(STEM[1] + 1, len(word)))), f"{word} "]
 
 
-class Stems:
-    """Finds the longest known stem of each word."""
+def _heads(stems: Iterable[str]) -> frozenset[str]:
+    """First letters of stems; a word that starts otherwise has none of them."""
+    return frozenset(s.rstrip()[: STEM[0]] for s in stems)
+
+
+class _Longest(dict[str, str]):
+    """The longest known stem of each word, or none; looked up once while the word stays known."""
 
     def __init__(self, known: Iterable[str]) -> None:
+        super().__init__()
         self.known = frozenset(known)
-        self.heads = frozenset(s.rstrip()[: STEM[0]] for s in self.known)
+        self.heads = _heads(self.known)
+
+    def __missing__(self, word: str) -> str:
+        stems = _stems_of(word) if word[: STEM[0]] in self.heads else []
+        found = next((s for s in reversed(stems) if s in self.known), "")
+        if len(self) < KNOWN_WORDS and len(word) < 100:
+            self[word] = found
+        return found
+
+
+class Stems:
+    """Finds known stems in sentences."""
+
+    def __init__(self, known: Iterable[str]) -> None:
+        self.longest = _Longest(known)
 
     def of(self, sentence: str) -> list[str]:
         """The different stems in a lower-case sentence, in alphabetical order."""
-        heads, n = self.heads, STEM[0]
-        words = {w for w in _WORD.findall(sentence) if w[:n] in heads}
-        found = (next((s for s in reversed(_stems_of(w)) if s in self.known), None) for w in words)
-        return sorted({s for s in found if s})
+        found = set(map(self.longest.__getitem__, _WORD.findall(sentence)))
+        found.discard("")
+        return sorted(found)
 
 
 @dataclass(frozen=True)
@@ -92,14 +114,16 @@ def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_lin
     stems in the same documents only the longest stays; a stem stays beside a
     shorter one only if its link is no weaker.
     """
-    in_toxic: Counter[str] = Counter()
-    in_others: Counter[str] = Counter()
-    for text, y in zip(texts, toxic, strict=True):
-        if y:
-            in_toxic.update({s for w in set(_WORD.findall(text.lower())) for s in _stems_of(w)})
+    words: tuple[list[set[str]], list[set[str]]] = ([], [])
     for text, y in zip(texts, toxic, strict=True):
-        if not y:
-            in_others.update({s for w in set(_WORD.findall(text.lower())) for s in _stems_of(w) if s in in_toxic})
+        words[int(y)].append(set(_WORD.findall(text.lower())))
+    in_toxic = Counter(s for d in words[1] for s in {s for w in d for s in _stems_of(w)})
+    often = {s for s, n in in_toxic.items() if n > 1}
+    heads = _heads(often)
+    stems = {w: [s for s in _stems_of(w) if s in often] if w[: STEM[0]] in heads else [] for w in set().union(*words[0])}
+    in_others: Counter[str] = Counter()
+    for d in words[0]:
+        in_others.update(set().union(*map(stems.__getitem__, d)))
     n_toxic, n_others = int(toxic.sum()), int((~toxic).sum())
 
     def link(stem: str) -> float:
@@ -108,7 +132,7 @@ def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_lin
         error = np.sqrt(max(p * (1 - p), 1e-12) * (1 / n_toxic + 1 / n_others))
         return float((a / n_toxic - b / n_others) / error) if a + b >= least_docs else 0.0
 
-    links = {s: x for s in in_toxic if (x := link(s)) > least_link}
+    links = {s: x for s in often if (x := link(s)) > least_link}
     for s in list(links):
         shorter = s.rstrip()[:-1]
         if shorter in links and (in_toxic[shorter], in_others[shorter]) == (in_toxic[s], in_others[s]):
@@ -169,8 +193,10 @@ def learn(docs: DataFrame, labels: DataFrame, most_docs: int = SAMPLE_DOCS, most
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are left
     out, and a ``doc_id`` with several labels counts as toxic if one of them is.
     The sample takes ``most_docs`` ids by their hash, so it is the same in every
-    run, and stops at ``most_chars`` characters of text.
+    run, and stops at ``most_chars`` characters of text; a document with over a
+    200th of them is left out.
     """
+    spark = docs.sparkSession
     sample = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id")
@@ -178,21 +204,18 @@ def learn(docs: DataFrame, labels: DataFrame, most_docs: int = SAMPLE_DOCS, most
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_docs)
     )
-    picked = {r[0]: int(r[1] > 0) for r in sample.collect()}
-    texts: list[str] = []
-    marks: list[int] = []
-    size = 0
-    chosen = docs.sparkSession.createDataFrame(list(picked.items()) or [(None, 0)], "doc_id long, toxic int")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    rows = rows.withColumn("n", F.length("text")).where("text is not null")
-    most_each = max(most_chars // 200, 1)
-    for r in rows.where(F.col("n") <= most_each).orderBy(F.xxhash64("doc_id"), "doc_id", "text").toLocalIterator():
-        size += len(r["text"])
-        if size > most_chars:
-            break
-        texts.append(r["text"])
-        marks.append(r["toxic"])
-    return fit(texts, marks)
+    toxic = {r[0]: int(r[1] > 0) for r in sample.collect()}
+    texts = docs.select("doc_id", "text").where("text is not null")
+
+    def of(ids: list[int]) -> DataFrame:
+        return texts.join(F.broadcast(spark.createDataFrame([(i,) for i in ids], "doc_id long")), "doc_id")
+
+    sizes = of(list(toxic)).groupBy("doc_id").agg(F.sum(F.length("text")).alias("n")).where(F.col("n") <= max(most_chars // 200, 1))
+    by_hash = sizes.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    upto = accumulate(r["n"] for r in by_hash)
+    rows = of([r["doc_id"] for r, n in zip(by_hash, upto, strict=True) if n <= most_chars]).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    return fit([r["text"] for r in rows], [toxic[r["doc_id"]] for r in rows])
 
 
 def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
