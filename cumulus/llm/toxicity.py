@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pandas as pd
@@ -114,16 +114,16 @@ def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_lin
     stems in the same documents only the longest stays; a stem stays beside a
     shorter one only if its link is no weaker.
     """
-    words: tuple[list[set[str]], list[set[str]]] = ([], [])
-    for text, y in zip(texts, toxic, strict=True):
-        words[int(y)].append(set(_WORD.findall(text.lower())))
-    in_toxic = Counter(s for d in words[1] for s in {s for w in d for s in _stems_of(w)})
-    often = {s for s, n in in_toxic.items() if n > 1}
-    heads = _heads(often)
-    stems = {w: [s for s in _stems_of(w) if s in often] if w[: STEM[0]] in heads else [] for w in set().union(*words[0])}
+    seen: Counter[str] = Counter()
+    for text in compress(texts, toxic):
+        seen.update({s for w in set(_WORD.findall(text.lower())) for s in _stems_of(w)})
+    in_toxic = {s: n for s, n in seen.items() if n > 1}
+    del seen
+    heads = _heads(in_toxic)
     in_others: Counter[str] = Counter()
-    for d in words[0]:
-        in_others.update(set().union(*map(stems.__getitem__, d)))
+    for text in compress(texts, ~toxic):
+        words = {w for w in _WORD.findall(text.lower()) if w[: STEM[0]] in heads}
+        in_others.update({s for w in words for s in _stems_of(w) if s in in_toxic})
     n_toxic, n_others = int(toxic.sum()), int((~toxic).sum())
 
     def link(stem: str) -> float:
@@ -132,7 +132,7 @@ def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_lin
         error = np.sqrt(max(p * (1 - p), 1e-12) * (1 / n_toxic + 1 / n_others))
         return float((a / n_toxic - b / n_others) / error) if a + b >= least_docs else 0.0
 
-    links = {s: x for s in often if (x := link(s)) > least_link}
+    links = {s: x for s in in_toxic if (x := link(s)) > least_link}
     for s in list(links):
         shorter = s.rstrip()[:-1]
         if shorter in links and (in_toxic[shorter], in_others[shorter]) == (in_toxic[s], in_others[s]):
