@@ -171,13 +171,15 @@ def links(distinct: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, *keep: str) -> DataFrame:
-    """``doc_id``, columns in ``keep``, ``fp`` and ``component_id`` of each row.
+    """``doc_id``, columns in ``keep``, ``fp``, ``root`` and ``component_id`` of each row.
+
+    ``root`` is one fingerprint of the row's group and tells the groups apart.
 
     ``component_id`` is the smallest ``doc_id`` that a row reaches over
     fingerprints at most ``radius`` bits apart, its own included.  Null and empty
     texts have the fingerprint zero and are linked like others; a null ``doc_id``
-    never names a group unless all its members have none.  Repeated rows are
-    kept.  Equal fingerprints are compared once, however many rows have them.
+    never names a group unless all its members have none, so groups can share a
+    ``component_id`` if ids are null or repeated.  Repeated rows are kept.  Equal fingerprints are compared once, however many rows have them.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "simhash")
@@ -189,7 +191,9 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, *k
         "fp", "first", F.coalesce("root", "fp").alias("root")
     )
     least = tied.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(tied.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", *keep, "fp", "component_id")
+    return rows.join(tied.join(least, "root").select("fp", "root", "component_id"), "fp").select(
+        "doc_id", *keep, "fp", "root", "component_id"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -202,5 +206,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     rows = docs.sparkSession.read.parquet(path)
     grouped = group_near_duplicates(rows.select("row_.doc_id", "row_.text", "at_"), shingle, radius, "at_")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "at_")
-    first = grouped.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.at_").alias("at_"))
+    first = grouped.groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.at_").alias("at_"))
     return rows.join(first, "at_", "left_semi").select("row_.*")

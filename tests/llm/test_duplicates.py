@@ -111,8 +111,14 @@ def test_near_duplicates_leave_one_row_of_each_group(spark):
     assert all(r["component_id"] == least.get(by_fp[r["fp"] % 2**64]) for r in groups)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    worded = [r for r in kept.collect() if WORD.search(r["text"] or "")]
-    assert len(worded) == len({by_fp[simhash.fingerprint(r["text"])] for r in worded})
+    assert sorted(by_fp[simhash.fingerprint(r["text"] or "")] for r in kept.collect()) == sorted(set(by_fp.values()))
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["the cat sat on a mat", "rain fell all day long", "nobody knew the way home", "bread is baked at dawn"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[3]), (None, texts[0])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
 
 
 def test_empty_tables(spark):
