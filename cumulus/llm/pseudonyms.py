@@ -84,14 +84,37 @@ KINDS: tuple[tuple[str, str, Callable[[str], bool], str], ...] = (
     ("email", r"(?<![\w.+-])\w[\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", lambda v: True, r"@.*"),
     ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", is_iban, r"^[A-Z]{2}"),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", is_address, r"(?!)"),
-    ("date", r"(?<![\w./-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-])", is_date, r"(?!)"),
+    ("date", r"(?<![\w./-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?:(?=[Tt]\d\d)|(?![\w/-]))", is_date, r"(?!)"),
     ("social", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", is_social_number, r"(?!)"),
     ("card", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", is_card, r"(?!)"),
     ("phone", r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])|(?<![\w.+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w-])", is_phone, r"^\+\d{1,3}(?=[ .(-])"),
 )
 _PATTERNS = [(name, re.compile(p), check, re.compile(stays)) for name, p, check, stays in KINDS]
+#: What a value must look like where it is only a part of a match: card numbers are printed in groups of three
+#: digits or more, while columns of short numbers often have a right check digit by chance.
+_PARTS = {"card": re.compile(r"\d{4,}(?:[ -]\d{3,})*")}
 _DIGIT_NEAR = re.compile(r"\d[\d().+ /-]*\d")
 
+
+def valid_matches(text: str, pattern: re.Pattern[str], check: Callable[[str], bool], part: re.Pattern[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each valid value, also where other digits or words stand a separator away.
+
+    A match that fails its check is tried without its last parts, the longest form
+    first, and then from its next part on; such forms must look like ``part``.
+    """
+    at = seen = 0
+    while m := pattern.search(text, at):
+        start, at = m.start(), m.start() + 1
+        ends = [m.end(), *(k for k in range(m.end() - 1, start, -1) if text[k] in " -")]
+        for end in ends:
+            whole = end == m.end() and start >= seen
+            if (whole or part.fullmatch(text, start, end)) and check(text[start:end]):
+                yield start, end
+                at = end
+                break
+        seen = max(seen, m.end())
+
+
 PSEUDONYMS = "doc_id long, text string, n_replaced int, spans array<struct<start:int,end:int,kind:string>>"
 
 
@@ -153,9 +176,9 @@ class Pseudonymizer:
         numbers = _DIGIT_NEAR.search(text) is not None
         for kind, pattern, check, _ in _PATTERNS:
             if "@" in text if kind == "email" else numbers:
-                for m in pattern.finditer(text):
-                    if check(m[0]) and all(m.end() <= s or m.start() >= e for s, e, _ in spans):
-                        spans.append((m.start(), m.end(), kind))
+                for start, end in valid_matches(text, pattern, check, _PARTS.get(kind, pattern)):
+                    if all(end <= s or start >= e for s, e, _ in spans):
+                        spans.append((start, end, kind))
         spans.sort()
         parts, at = [], 0
         for s, e, kind in spans:

@@ -85,6 +85,21 @@ def test_pseudonyms_keep_format_and_can_be_undone():
         assert p.text(text) == (text, [])
 
 
+def test_pseudonyms_of_values_beside_other_numbers_and_words():
+    p = pseudonyms.Pseudonymizer(b"key of the test")
+    # values made up for the test
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    cases = [(f"{card} 12/27", card), (f"{card} 123", card), (f"no 12 {card}", card), ("4111111111111111 123", "4111111111111111")]
+    cases += [(f"{account} EUR", account), ("BE68539007547034 BIC", "BE68539007547034"), (f"{account} BANK", account)]
+    cases += [("at 2024-02-29T10:15:00Z", "2024-02-29")]
+    for text, value in cases:
+        new, spans = p.text(text)
+        assert [text[s:e] for s, e, _ in spans] == [value] and value not in new, text
+    column = " ".join(str(k) for k in range(10, 99))
+    assert p.text("2024-02-29Test")[1] == []
+    assert len(p.text(column)[1]) <= len(column) // 50
+
+
 def test_pseudonyms_of_all_rows(spark):
     docs = documents(spark)
     done = pseudonyms.pseudonymize(docs, b"key of the test").collect()
