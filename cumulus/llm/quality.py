@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.session import run_dir
@@ -50,9 +50,9 @@ transform(array(filter(split(coalesce(text, ''), '\n'), x -> x rlike '[^\\x20\\x
 
 LEAST_WORDS = 50
 MOST_REPEATED_PCT = 50
-#: Relative width of a sketch's bins, and documents that a group needs for limits of its own.
+#: Relative width of a sketch's bins, and documents' worth of the wider group's sketch that a group's own is merged with.
 BIN_GROWTH = 1.02
-LEAST_GROUP = 200
+LENT_DOCS = 20
 
 #: How far from the middle half of its group a measure may lie: spreads, and a least distance for even groups.
 MEASURES: dict[str, tuple[float, float]] = {
@@ -96,24 +96,54 @@ def sketch(values: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Lowest and highest usual value of each measure for each group, from merged sketches."""
-    merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
-    group = Window.partitionBy(*keys, "measure")
-    ranked = merged.select(
-        "*", F.sum("n").over(group.orderBy("bin")).alias("upto"), F.sum("n").over(group).alias("docs")
-    )
-    value = F.when(F.col("bin") < 0, 0.0).otherwise(F.pow(F.lit(BIN_GROWTH), F.col("bin") - 1000.5))
+def _cells(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """The merged sketch of each group and measure as one array ``cells`` of (bin, n)."""
+    merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").cast("double").alias("n"))
+    return merged.groupBy(*keys, "measure").agg(F.collect_list(F.struct("bin", "n")).alias("cells"))
 
-    def at(q: float) -> Column:
-        return F.min(F.when(F.col("upto") >= q * F.col("docs"), value))
 
-    quartiles = ranked.groupBy(*keys, "measure").agg(at(0.25).alias("low"), at(0.75).alias("high"), F.max("docs").alias("docs"))
+def _total(cells: str) -> Column:
+    return F.aggregate(cells, F.lit(0.0), lambda n, c: n + c["n"])
+
+
+def _with_lent(groups: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
+    """Sketches of ``groups`` with ``LENT_DOCS`` documents added, spread like those of the wider group."""
+    names = [*keys, "measure"]
+    lent = F.transform("cells", lambda c: F.struct(c["bin"].alias("bin"), (c["n"] * LENT_DOCS / F.col("total")).alias("n")))
+    other = wider.withColumn("total", _total("cells")).select(*[F.col(k).alias(f"{k}_w") for k in names], lent.alias("lent"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_w")) for k in names]
+    own = [c for c in groups.columns if c != "cells"]
+    return groups.join(F.broadcast(other), same).select(*own, F.concat("cells", "lent").alias("cells"))
+
+
+def limits(sketches: DataFrame) -> DataFrame:
+    """Lowest and highest usual value of each measure for each language and source, from their sketches.
+
+    A source's sketch is merged with a few documents' worth of its language's, and
+    that with as much of all documents': the fewer documents a source has, the
+    more its limits lean on its language.
+    """
+    everywhere = _cells(sketches, [])
+    languages = _with_lent(_cells(sketches, ["lang"]), everywhere, [])
+    groups = _with_lent(_cells(sketches, ["lang", "source"]), languages, ["lang"])
+    ranked = groups.select("lang", "source", "measure", F.sort_array("cells").alias("cells")).withColumn("docs", _total("cells"))
+
+    def at(q: float) -> Column:
+        start = F.struct(F.lit(0.0).alias("upto"), F.lit(-1).alias("bin"))
+        found = F.aggregate(
+            "cells",
+            start,
+            lambda a, c: F.when(a["upto"] >= q * F.col("docs"), a).otherwise(
+                F.struct((a["upto"] + c["n"]).alias("upto"), c["bin"].alias("bin"))
+            ),
+        )["bin"]
+        return F.when(found < 0, 0.0).otherwise(F.pow(F.lit(BIN_GROWTH), found - 1000.5))
+
+    quartiles = ranked.select("lang", "source", "measure", at(0.25).alias("low"), at(0.75).alias("high"))
     spread = F.create_map(*[F.lit(x) for m, (k, _) in MEASURES.items() for x in (m, k)])[F.col("measure")]
     least = F.create_map(*[F.lit(x) for m, (_, d) in MEASURES.items() for x in (m, d)])[F.col("measure")]
     reach = F.greatest(spread * (F.col("high") - F.col("low")), least)
-    return quartiles.groupBy(*keys).agg(
-        F.max("docs").alias("docs"),
+    return quartiles.groupBy("lang", "source").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("low") - reach)).alias(f"{m}_from") for m in MEASURES],
         *[F.max(F.when(F.col("measure") == m, F.col("high") + reach)).alias(f"{m}_to") for m in MEASURES],
     )
@@ -124,9 +154,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
     A row fails the base rules with fewer than 50 words or with over half of its
     words in repeated three-word windows.  Others are kept if every measure lies
-    within the limits of their language and source; a group of fewer than 200
-    such documents takes the limits of its language, and a small language those
-    of all documents.  Null languages and sources are groups of their own; a
+    within the limits of their language and source, which lean on the whole
+    language the more, the fewer such documents the source has.  Null languages and sources are groups of their own; a
     null text fails the base rules; repeated rows and null ids are judged like
     others.
 
@@ -140,21 +169,10 @@ def judge(docs: DataFrame) -> DataFrame:
     text_counts(docs).withColumn("base_failed", failed).write.parquet(path)
     counts = spark.read.parquet(path).withColumns(_measures())
     by_source = sketch(counts.where("not base_failed"), ["lang", "source"])
-    everywhere = F.lit(1).alias("every")
-    levels = [
-        limits(by_source, ["lang", "source"]).where(F.col("docs") >= LEAST_GROUP),
-        limits(by_source, ["lang"]).where(F.col("docs") >= LEAST_GROUP),
-        limits(by_source.select("*", everywhere), ["every"]),
-    ]
-    out = counts.select("*", everywhere)
-    for k, (level, keys) in enumerate(zip(levels, (["lang", "source"], ["lang"], ["every"]), strict=True)):
-        other = level.select(*[F.col(c).alias(f"{c}_{k}") for c in level.columns])
-        same = [F.col(c).eqNullSafe(F.col(f"{c}_{k}")) for c in keys]
-        out = out.join(other, same, "left")
+    usual = limits(by_source).withColumnsRenamed({"lang": "lang_", "source": "source_"})
+    out = counts.join(usual, F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_")), "left")
     within = F.lit(True)
     for m in MEASURES:
-        for side in ("from", "to"):
-            own = F.coalesce(*[F.col(f"{m}_{side}_{k}") for k in range(3)])
-            within &= F.coalesce(F.col(m) >= own if side == "from" else F.col(m) <= own, F.lit(True))
+        within &= F.coalesce(F.col(m).between(F.col(f"{m}_from"), F.col(f"{m}_to")), F.lit(True))
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return out.select(*names, (~F.col("base_failed") & within).alias("kept"), "lang", "source")
