@@ -3,8 +3,8 @@
 Documents are routed to the smallest context size (*tier*) that holds them.
 Long windows are filled first: each takes one document of its own tier and then
 the longest shorter documents that still fit; a last gap is closed by cutting
-the head off a short document.  What is left at the end of a block of documents
-goes to windows of the shorter sizes, so almost nothing is padding.  Windows of
+the head off another document.  Documents that no longer window needs fill windows
+of their own size in the same way, so almost nothing is padding.  Windows of
 one size are then dealt to *steps* so that each step has about the same
 attention cost (the sum of squared piece lengths).
 
@@ -67,7 +67,8 @@ def pack_lengths(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[t
 
     left = sum(n for n, _, _ in rest)
     while left:
-        size = top if left >= top else max((t for t in tiers if t <= left), default=tiers[0])
+        own = tiers[max(t for t, pieces in enumerate(waiting) if pieces)]
+        size = own if left >= own else max((t for t in tiers if t <= left), default=tiers[0])
         room, pieces = size, []
         while room and left:
             piece = longest_within(room, len(tiers) - 1)

@@ -36,6 +36,15 @@ def test_every_token_lies_in_one_piece_and_windows_are_full(spark):
     assert all([t for _, ids in p for t in ids] in expected for p in single)
 
 
+def test_short_documents_fill_windows_of_their_own_size():
+    # only the gap of the one long document takes short ones
+    lengths = [1900, *[120] * 100, *[250] * 40]
+    windows = packing.pack_lengths(lengths)
+    assert [size for size, _ in windows].count(2048) == 1
+    assert sum(n for _, parts in windows for _, _, n in parts) == sum(lengths)
+    assert sum(size for size, _ in windows) - sum(lengths) < packing.TIERS[0]
+
+
 def test_windows_hold_all_tokens_with_little_padding():
     rng = np.random.default_rng(2)
     lengths = np.minimum(rng.lognormal(6, 1.2, 800).astype(int) + 1, 20000).tolist()
