@@ -1,13 +1,15 @@
 """Packing, piece encoding and pseudonyms: exact round trips and equality with the tokenizer libraries."""
 
 import os
+import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cumulus.llm import packing, pieces, pseudonyms, reports
+from cumulus.llm import packing, pieces, pseudonyms, reports, tokens
 from tests.llm.corpus import documents, texts
 
 ODD = ["  a  b ", "\n \n x \t ", "▁a ▁", "<s> </s><0x0A>", "=" * 90, "\x00b", "it's 12 o'clock", "😀😀 é "]
@@ -116,3 +118,16 @@ def test_pseudonyms_of_all_rows(spark):
     changed = [r for r in done if r["n_replaced"]]
     assert len(changed) == 1 and {s["kind"] for s in changed[0]["spans"]} == {"phone", "email", "card"}
     assert "4111111111111112" in changed[0]["text"] and "4111111111111111" not in changed[0]["text"]
+
+
+def test_long_white_space_is_encoded_like_short(monkeypatch):
+    file = reports.tokenizer_file(reports.PACKING_TOKENIZER)
+    encode = tokens.ByteLevelIds(file)
+    blanks = np.frombuffer(encode("a" + " \n\t　" * 500_000 + " b<|endoftext|>"), "<u4")
+    assert b"".join(encode.surface[i] for i in blanks[:-1].tolist()).decode() == "a" + " \n\t　" * 500_000 + " b"
+    monkeypatch.setattr(tokens, "_LONG_BLANKS", re.compile(tokens._LONG_BLANKS.pattern.replace("10000", "3")))
+    library, rng = Tokenizer.from_buffer(file), random.Random(1)
+    parts = [" ", " ", "\n", "\t", "\xa0", "\x1c", "　", "a", "é", "1", "'s", "<|endoftext|>", "."]
+    for _ in range(1000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
