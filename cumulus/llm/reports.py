@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import packing, passages, pieces, products, pseudonyms, quality, secrets, simhash, suffixes, toxicity
+from cumulus.llm import (
+    alignment,
+    packing,
+    passages,
+    pieces,
+    products,
+    pseudonyms,
+    quality,
+    resampling,
+    secrets,
+    simhash,
+    suffixes,
+    toxicity,
+)
 from cumulus.sources.tables import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -103,3 +116,15 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many bytes of each document lie in repeated strings, and a checksum of the bytes kept."""
     cut = suffixes.drop_repeated_strings(read_table(spark, base_dir, "documents"))
     return cut.select("row_.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual these links are in the corpus."""
+    a, b = (tokenizer_file(name, tokenizer_dir) for name in (PACKING_TOKENIZER, PIECE_VOCABULARY))
+    return alignment.align_documents(read_table(spark, base_dir, "documents"), a, b)
+
+
+def resembling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts; all rows with their scores."""
+    drawn = resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
