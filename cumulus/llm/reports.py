@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm import (
     alignment,
+    overlaps,
     packing,
     passages,
     pieces,
@@ -128,3 +129,8 @@ def resembling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quarter of the documents, drawn by how much they resemble the benchmark texts; all rows with their scores."""
     drawn = resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of documents whose sets of four-word shingles share 85 percent or more."""
+    return overlaps.group_overlapping(read_table(spark, base_dir, "documents"), size=4, percent=85)
