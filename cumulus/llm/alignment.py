@@ -23,12 +23,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.exchange import pack_keys, unpack_keys
 from cumulus.llm.tokens import ByteLevelIds
 from cumulus.session import run_dir
 
 SHARD_BYTES = 16_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-_ALIGNED = "shard int, digest binary, copies long, n_a long, n_b long, groups_sha256 string, links binary"
+_ALIGNED = "shard int, digest binary, copies long, n_a long, n_b long, groups_sha256 string, pairs binary, times binary"
 
 
 class Aligner:
@@ -72,17 +73,8 @@ class Aligner:
         return "".join(map(self.names.__getitem__, names.tolist())).removesuffix(";")
 
 
-def _planes(codes: np.ndarray) -> bytes:
-    """Numbers with their lowest bytes first, then the next, so that high zero bytes compress away."""
-    return codes.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _codes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
 def _align(texts: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
-    """Each distinct text encoded and aligned; ``links`` holds a number for each pair of ids that end together."""
+    """Each distinct text encoded and aligned; ``pairs`` are its distinct pairs of ids that end together, ``times`` how often each does."""
     shared = texts.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,21 +84,22 @@ def _align(texts: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
             for text in batch.column(3):
                 found = align(text.as_py())
                 if found is None:
-                    out.append((0, 0, "", b""))
+                    out.append((0, 0, "", b"", b""))
                 else:
                     a, b, last_a, last_b = found
                     groups = hashlib.sha256(align.spell(*found).encode()).hexdigest()
-                    out.append((len(a), len(b), groups, _planes(a[last_a].astype(np.int64) + (b[last_b] << 32))))
-            cols = list(zip(*out, strict=True)) or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
+                    pairs, times = np.unique((b[last_b].astype(np.uint64) << np.uint64(32)) + a[last_a], return_counts=True)
+                    out.append((len(a), len(b), groups, pack_keys(pairs), times.astype(np.uint32).tobytes()))
+            cols = list(zip(*out, strict=True)) or [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
             made = [pa.array(c, t) for c, t in zip(cols, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *made], [c.split()[0] for c in _ALIGNED.split(", ")])
 
     return texts.select("shard", "digest", "copies", "text").mapInArrow(run, _ALIGNED)
 
 
-def _count_pairs(aligned: DataFrame) -> DataFrame:
-    """(shard, pair, n, best): how often each pair of a shard occurs in the corpus, and whether no other is more usual for its second id."""
+def _pairs_of(aligned: DataFrame) -> DataFrame:
+    """(shard, pair, n): how often each pair occurs in a shard, copies of texts included."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -116,24 +109,28 @@ def _count_pairs(aligned: DataFrame) -> DataFrame:
             for shard, parts in held.items():
                 pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
                 n = np.zeros(len(pairs), np.int64)
-                np.add.at(n, at, np.concatenate([np.full(len(p), c, np.int64) for p, c in parts]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), shard, np.int32)), pa.array(pairs), pa.array(n)], ["shard", "pair", "n"])
+                np.add.at(n, at, np.concatenate([c for _, c in parts]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), shard, np.int32)), pa.array(pairs.view(np.int64)), pa.array(n)], ["shard", "pair", "n"])
 
         for batch in batches:
-            for shard, copies, links in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(shard, []).append((_codes(links), copies))
-                size += len(links)
+            for shard, copies, pairs, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(shard, []).append((unpack_keys(pairs), np.frombuffer(times, np.uint32) * np.int64(copies)))
+                size += len(pairs)
                 if size > 8 * SHARD_BYTES:
                     yield from summed()
                     held, size = {}, 0
         yield from summed()
 
-    own = aligned.select("shard", "copies", "links").mapInArrow(tally, "shard int, pair long, n long")
-    own = own.groupBy("shard", "pair").agg(F.sum("n").alias("n"))
+    own = aligned.select("shard", "copies", "pairs", "times").mapInArrow(tally, "shard int, pair long, n long")
+    return own.groupBy("shard", "pair").agg(F.sum("n").alias("n"))
+
+
+def _counts(own: DataFrame) -> DataFrame:
+    """(shard, pair, n, best): how often each pair of a shard occurs in the corpus, and whether no other is more usual for its piece."""
     total = own.groupBy("pair").agg(F.sum("n").alias("n"))
-    second = F.shiftright("pair", 32)
-    most = total.groupBy(second.alias("second")).agg(F.max("n").alias("most"))
-    known = total.join(most, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    piece = F.shiftright("pair", 32)
+    most = total.groupBy(piece.alias("piece")).agg(F.max("n").alias("most"))
+    known = total.join(most, piece == F.col("piece")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     return own.select("shard", "pair").join(known, "pair")
 
 
@@ -145,9 +142,9 @@ def _measure(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         keys, n = keys[order], pairs.column("n").to_numpy()[order]
         best = pairs.column("best").to_numpy()[order]
         rows = []
-        for links in texts.column("links"):
-            at = np.searchsorted(keys, _codes(links.as_py()))
-            rows.append((len(at), len(at), int(best[at].sum()), int(n[at].sum())))
+        for own, times in zip(texts.column("pairs"), texts.column("times"), strict=True):
+            at, many = np.searchsorted(keys, unpack_keys(own.as_py()).view(np.int64)), np.frombuffer(times.as_py(), np.uint32)
+            rows.append((links := int(many.sum()), links, int(many[best[at]].sum()), int((n[at] * many).sum())))
         made = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 4
         kept = [texts.column(c) for c in ("digest", "n_a", "n_b")]
         return pa.table([*kept, *made, texts.column("groups_sha256")], ["digest", *MEASURES, "groups_sha256"])
@@ -174,9 +171,10 @@ def align_documents(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFr
     distinct = rows.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
     dealt = distinct.select(F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"), digest, "copies", "text")
     path = run_dir(spark, "alignment")
-    _align(dealt, byte_level, pieces).write.parquet(path)
-    aligned = spark.read.parquet(path)
-    measures = _measure(aligned, _count_pairs(aligned))
+    _align(dealt, byte_level, pieces).write.parquet(f"{path}/aligned")
+    aligned = spark.read.parquet(f"{path}/aligned")
+    _pairs_of(aligned).write.parquet(f"{path}/pairs")
+    measures = _measure(aligned, _counts(spark.read.parquet(f"{path}/pairs")))
     joined = rows.select("doc_id", digest).join(measures, "digest", "left")
     filled = [F.coalesce(m, F.lit(0)).alias(m) for m in MEASURES]
     return joined.select("doc_id", *filled, F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))

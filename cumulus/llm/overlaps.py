@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import connected_components
+from cumulus.llm.exchange import pack_keys, unpack_keys
 from cumulus.session import run_dir
 
 #: Cells of the table that tells common shingles from rare ones; its size is fixed.
@@ -147,7 +148,7 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
                     key, names, classes, sets = (token, block), [], [], []
                 names.append(name)
                 classes.append(kind)
-                sets.append(np.frombuffer(tokens, np.uint64))
+                sets.append(unpack_keys(tokens))
             yield _pairs(out)
         yield _pairs(found())
 
@@ -204,7 +205,12 @@ def _named(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> Data
 
 
 def _sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
-    """``name`` and ``shingles`` of distinct sets whose names fall into wanted cells."""
+    """``name`` and ``shingles`` of distinct sets whose names fall into wanted cells.
+
+    Shingles keep 40 of their 64 bits here.  Two that differ are taken for equal in
+    about one pair of sets in a million, which only counts if the sets lack just
+    that one to be similar.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(wanted > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +221,7 @@ def _sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
                 name = _name(tokens)
                 if len(tokens) and shared.value[name % CELLS]:
                     names.append(name)
-                    sets.append(tokens.tobytes())
+                    sets.append(pack_keys(tokens >> np.uint64(24)))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())], ["name", "shingles"])
 
     return docs.mapInArrow(run, "name long, shingles binary").dropDuplicates(["name"])
@@ -246,13 +252,17 @@ def group_overlapping(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     postings = distinct.select("name", "n", F.explode("first").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.sum("n").alias("weight")).where("sets > 1")
     met = stored(postings.join(lists, "token"), "lists")
-    wanted = _counted(met.select("name").distinct(), lambda names: names.to_numpy().view(np.uint64))
-    sets = stored(_sets(texts, size, wanted), "sets")
+
+    def search(groups: DataFrame, name: str) -> DataFrame:
+        together = groups.groupBy("token", "block").agg(F.count("*").alias("sets")).where("sets > 1")
+        groups = stored(groups.join(together.select("token", "block"), ["token", "block"]), name)
+        wanted = _counted(groups.select("name"), lambda names: names.to_numpy().view(np.uint64))
+        return stored(_search(groups.join(_sets(texts, size, wanted), "name"), percent), f"{name}_links")
 
     best = met.groupBy("name", "n").agg(F.max(F.struct("sets", "token", "weight")).alias("top"))
     block = F.pmod(F.xxhash64("name"), F.ceil(F.col("top.weight") / BLOCK))
-    first = stored(best.select("name", "n", F.col("top.token").alias("token"), block.alias("block"), F.col("name").alias("class")), "first")
-    links = stored(_search(first.join(sets, "name"), percent), "first_links")
+    first = best.select("name", "n", F.col("top.token").alias("token"), block.alias("block"), F.col("name").alias("class"))
+    links = search(first, "first")
 
     def content(same: Column) -> list[Column]:
         return [F.count("*").alias("size"), F.bit_xor(F.xxhash64(same)).alias("content"), F.bit_xor(F.hash(same)).alias("more")]
@@ -260,10 +270,9 @@ def group_overlapping(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     known = met.join(connected_components(links), F.col("name") == F.col("node"), "left")
     known = known.select("token", "name", "n", F.coalesce("root", "name").alias("class"))
     apart = known.groupBy("token").agg(*content(F.col("name")), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    done = first.groupBy("token", "block").agg(*content(F.col("name"))).select("size", "content", "more")
+    done = spark.read.parquet(f"{path}/first").groupBy("token", "block").agg(*content(F.col("name"))).select("size", "content", "more")
     left = apart.groupBy("size", "content", "more").agg(F.min("token").alias("token")).join(done, ["size", "content", "more"], "left_anti")
-    second = _blocks(known.join(left.select("token"), "token"))
-    links = links.union(stored(_search(second.join(sets, "name"), percent), "second_links"))
+    links = links.union(search(_blocks(known.join(left.select("token"), "token")), "second"))
 
     classes = connected_components(links).select(F.col("node").alias("name"), "root")
     tied = rows.select("doc_id", "n_shingles", "name").join(classes, "name", "left")

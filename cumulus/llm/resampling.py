@@ -44,7 +44,7 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def frequent_words(docs: DataFrame, count: int) -> list[bytes]:
-    """The most frequent words of all texts, the most frequent first; equal counts go by the word."""
+    """Words that make up one part in ``count`` of all texts or more, so ``count`` of them at most; the most frequent first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -57,8 +57,12 @@ def frequent_words(docs: DataFrame, count: int) -> list[bytes]:
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string").cast("binary")).mapInArrow(tally, "word binary, n long")
-    top = counts.where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(count)
-    return [bytes(r["word"]) for r in top.collect()]
+    path = f"{run_dir(docs.sparkSession, 'resampling')}/words"
+    counts.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    total = stored.agg(F.sum("n")).first()[0] or 0
+    rows = stored.where((F.col("n") * count >= total) & (F.length("word") <= 64)).collect()
+    return [bytes(r["word"]) for r in sorted(rows, key=lambda r: (-r["n"], r["word"]))]
 
 
 @dataclass
