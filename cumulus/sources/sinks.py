@@ -6,10 +6,12 @@ insert-ignore are DataFrame joins whose result is written as a new version.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 
@@ -135,9 +137,45 @@ def insert_ignore(
     return target.unionByName(fresh)
 
 
-def backfill_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add a column and fill it for every stored row (``ALTER TABLE ADD`` plus ``UPDATE``)."""
-    return df.withColumn(name, expr)
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write a new version of a whole table beside the stored one, then point readers to it.
+
+    ``df`` may read the stored version.  The pointer is one row appended after all
+    files of the version are in place, so a run that breaks off halfway leaves the
+    stored version readable, and its remains are never read.  Older versions stay
+    for readers that have begun.  A table has one writer at a time.
+    """
+    number = max((r["number"] for r in _versions(df.sparkSession, path)), default=0) + 1
+    folder = f"version={number}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    df.sparkSession.createDataFrame([(number, folder)], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _versions(spark: SparkSession, path: str) -> list:
+    try:
+        return spark.read.schema("number int, folder string").parquet(f"{path}/versions").collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version that :func:`replace_table` has completed."""
+    rows = _versions(spark, path)
+    if not rows:
+        raise FileNotFoundError(f"no stored version of {path}")
+    return spark.read.parquet(f"{path}/{max(rows)['folder']}")
+
+
+def insert_into_stored(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Rewrite a stored table with the rows whose key it lacks; stored rows win."""
+    replace_table(insert_ignore(read_replaced(spark, path), rows, keys), path)
+
+
+def add_stored_column(spark: SparkSession, path: str, name: str, expr: Column) -> None:
+    """Add a column to a stored table and fill it for every row (``ALTER TABLE ADD`` plus ``UPDATE``)."""
+    replace_table(read_replaced(spark, path).withColumn(name, expr), path)
 
 
 def sort_layout(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,14 +1,19 @@
 """Starting the streaming jobs: sources, checkpoints and sinks.
 
-Sinks are replay-safe.  File sinks are exactly-once through their commit log.
-``foreachBatch`` sinks write each micro-batch into its own ``batch_id=N``
-folder with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding rows.  Connection options are passed through and
-never logged.
+Sinks are replay-safe.  Each micro-batch goes into a folder of its own, so a
+batch replayed after a failure replaces its own output instead of adding rows.
+The folder also names the query, whose id belongs to its checkpoint: a job
+started with a new checkpoint counts its batches from 0 again and leaves earlier
+output alone.  :func:`read_output` reads a table without these two columns.
+Connection options are passed through and never logged.
+
+A bounded input ends with windows and sessions still open.  :func:`run_to_end`
+runs a job over all of it and then closes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cumulus.streaming import traffic
 
+# What closes a bounded stream: a message later than all others, which moves the watermark past them.
+LAST_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+LAST_MESSAGE = (-1, -1, LAST_TIME, '{"event_time":"9000-01-01T00:00:00.000Z"}')
+
 
 def read_traffic_stream(
     spark: SparkSession,
@@ -41,15 +50,56 @@ def read_traffic_stream(
     reader = spark.readStream.schema(traffic.RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # As a pattern, a path may name a folder of files or one file.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")
+
+
+def batch_folder(root: str, query_id: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/query_id={query_id}/batch_id={batch_id}"
+
+
+def query_id(batch: DataFrame) -> str:
+    """Id of the streaming query that a micro-batch belongs to; it stays the same as long as the checkpoint does."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _write_batch(df: DataFrame, root: str, query: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_folder(root, query, batch_id))
+
+
+def read_output(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
+    """Rows that all jobs, or one query, have written to a table."""
+    return spark.read.parquet(f"{root.rstrip('/')}/query_id={query or '*'}/batch_id=*")
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def _append(df: DataFrame, out_path: str, checkpoint: str, trigger: Mapping | None, sort_by: str | None = None) -> StreamingQuery:
+    """Write the rows a stateful query emits; with ``sort_by``, files hold narrow ranges of that column."""
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        laid = batch.repartitionByRange(sort_by).sortWithinPartitions(sort_by) if sort_by else batch
+        _write_batch(laid, out_path, query_id(batch), batch_id)
+
+    w = df.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+def run_to_end(start: Callable[[DataFrame], StreamingQuery], raw: DataFrame, closing: str) -> str:
+    """Run a job over a bounded stream, close what is still open, and return the query's id.
+
+    ``start`` starts the job on the stream it is given.  ``closing`` is a folder
+    for the closing message, which belongs to the job's checkpoint: a run that was
+    broken off goes on with both and closes each window once.  Messages that arrive
+    after that are late for this checkpoint; a further input needs a new one.
+    """
+    spark = raw.sparkSession
+    spark.createDataFrame([], traffic.RAW_SCHEMA).write.mode("ignore").parquet(f"{closing}/part=0")
+    ends = spark.readStream.schema(traffic.RAW_SCHEMA).parquet(f"{closing}/part=*")
+    both = raw.unionByName(ends.select(*raw.columns))
+    start(both).awaitTermination()
+    spark.createDataFrame([LAST_MESSAGE], traffic.RAW_SCHEMA).coalesce(1).write.mode("ignore").parquet(f"{closing}/part=1")
+    query = start(both)
+    query.awaitTermination()
+    return query.id
 
 
 def start_parse(
@@ -60,8 +110,8 @@ def start_parse(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(traffic.parse_events(batch), events_path, batch_id)
-            _write_batch(traffic.quarantine(batch), quarantine_path, batch_id)
+            _write_batch(traffic.parse_events(batch), events_path, query_id(batch), batch_id)
+            _write_batch(traffic.quarantine(batch), quarantine_path, query_id(batch), batch_id)
         finally:
             batch.unpersist()
 
@@ -94,7 +144,7 @@ def start_enrich(
             ips = events.where(F.col("ip").isNotNull()).select("ip").distinct()
             locs = traffic.resolve_by_ranges(ips, ranges) if ranges is not None else traffic.resolve_with(ips, resolver, timeout)
             enriched = traffic.enrich_location(events, locs)
-            _write_batch(enriched, out_path, batch_id)
+            _write_batch(enriched, out_path, query_id(batch), batch_id)
             if publish is not None:
                 publish(enriched, batch_id)
         finally:
@@ -108,34 +158,17 @@ def start_window_counts(
     raw: DataFrame, keys, out_path: str, checkpoint: str, trigger: Mapping | None = None
 ) -> StreamingQuery:
     """Append closed 5-minute windows of hits per ``keys`` to a Parquet table (exactly once)."""
-    counts = traffic.tumbling_hits(traffic.timed_events(raw), list(keys))
-    w = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
-    return (w.trigger(**trigger) if trigger else w).start()
+    return _append(traffic.tumbling_hits(traffic.timed_events(raw), list(keys)), out_path, checkpoint, trigger)
 
 
 def start_sessions(raw: DataFrame, out_path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
-    """Append closed sessions, partitioned by host so host filters read few files."""
-    sessions = traffic.sessionize(traffic.timed_events(raw))
-    w = (
-        sessions.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("host")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-    )
-    return (w.trigger(**trigger) if trigger else w).start()
+    """Append closed sessions, laid out by host so that a filter on it reads few files."""
+    return _append(traffic.sessionize(traffic.timed_events(raw)), out_path, checkpoint, trigger, sort_by="host")
 
 
 def start_replay_filter(raw: DataFrame, out_path: str, checkpoint: str, delay: str = "1 hour", trigger: Mapping | None = None) -> StreamingQuery:
     """Append each message body once; replays within ``delay`` of event time are dropped."""
-    w = (
-        traffic.drop_replays(raw, delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-    )
-    return (w.trigger(**trigger) if trigger else w).start()
+    return _append(traffic.drop_replays(raw, delay), out_path, checkpoint, trigger)
 
 
 def jdbc_publisher(url: str, table: str, properties: Mapping[str, str]) -> Callable[[DataFrame, int], None]:
@@ -158,6 +191,6 @@ def json_publisher(kafka_options: Mapping[str, str] | None = None, path: str | N
         if kafka_options:
             out.write.format("kafka").options(**kafka_options).save()
         else:
-            out.write.mode("overwrite").text(batch_folder(path, batch_id))
+            out.write.mode("overwrite").text(batch_folder(path, query_id(df), batch_id))
 
     return publish
