@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.jobs import actor_tables
+from cumulus.jobs.periodic import catch_up, read_period
 from cumulus.operators import dimensions, graph, scd
 from cumulus.session import run_dir
 from cumulus.sources.tables import read_table
@@ -18,11 +20,20 @@ def _films(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "actor_films").select("actor", "actorid", "film", "year", "votes", "rating", "filmid")
 
 
-def actors_cumulate_year(spark: SparkSession, base: str, year: int = LAST_YEAR) -> DataFrame:
-    """The snapshot of ``year``: the ``year - 1`` snapshot advanced by the year's credits."""
+def actors_cumulate_year(spark: SparkSession, base: str, year: int = LAST_YEAR, root: str | None = None) -> DataFrame:
+    """The snapshot of ``year`` as stored: the ``year - 1`` snapshot advanced by the year's credits."""
+    root = root or run_dir(spark, "actors")
     films = _films(spark, base).where(F.col("year") <= year)
-    prev = dimensions.actors_as_of(films, year - 1)
-    return dimensions.actors_step(prev, films, year)
+    catch_up(spark, root, actor_tables.snapshot_table(films), year - 1, year, lambda y: y + 1)
+    return read_period(spark, f"{root}/{actor_tables.ACTORS}", actor_tables.YEAR, year)
+
+
+def actor_tables_year_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Advance the stored actor tables through all years and report what changed in each."""
+    root = root or run_dir(spark, "actor_tables")
+    films = _films(spark, base).where(F.col("year").between(actor_tables.FIRST_YEAR, actor_tables.LAST_YEAR))
+    actor_tables.run(spark, films, root)
+    return actor_tables.year_report(spark, root)
 
 
 def actors_cumulate_year_literal(spark: SparkSession, base: str, year: int = LAST_YEAR) -> DataFrame:
@@ -52,14 +63,12 @@ def actors_history_scd_backfill(spark: SparkSession, base: str, year: int = LAST
     return runs.join(_names(films, year), "actorid").select(*HISTORY_COLUMNS)
 
 
-def actors_history_scd_incremental(spark: SparkSession, base: str, year: int = LAST_YEAR) -> DataFrame:
-    """The history as of ``year - 1`` advanced by the actor states of ``year``."""
+def actors_history_scd_incremental(spark: SparkSession, base: str, year: int = LAST_YEAR, root: str | None = None) -> DataFrame:
+    """The stored history as of ``year - 1`` advanced by the actor states of ``year``."""
+    root = root or run_dir(spark, "actors")
     films = _films(spark, base).where(F.col("year") <= year)
-    stored = scd.years_to_dates(_year_runs(films, year - 1), year - 1, "start_year", "end_year")
-    history = scd.dates_to_years(stored, year - 1)
-    snap = dimensions.actors_as_of(films, year).select("actorid", *TRACKED)
-    runs = scd.scd2_step(history, snap, ["actorid"], TRACKED, year, "start_year", "end_year")
-    dated = scd.years_to_dates(runs, year, "start_year", "end_year")
+    actor_tables.run(spark, films, root, year - 1, year)
+    dated = scd.years_to_dates(actor_tables.versions(spark, root), year, "start_year", "end_year")
     return dated.join(_names(films, year), "actorid").select(*HISTORY_COLUMNS)
 
 

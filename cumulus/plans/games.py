@@ -222,7 +222,7 @@ def team_best_90_game_stretch(spark: SparkSession, base: str, n: int = 90) -> Da
     tg = _details(spark, base).where(F.col("team_id").isNotNull()).select("team_id", "game_id").distinct()
     rows = tg.join(_game_headers(spark, base), "game_id")
     won = F.coalesce(facts.team_won(), F.lit(False))
-    return sequences.best_rolling_window(rows, "team_id", ["game_date_est", "game_id"], won, n)
+    return sequences.best_rolling_window(rows, "team_id", ["game_date_est", "game_id"], won, n, slice_by=F.trunc("game_date_est", "year"))
 
 
 def player_longest_scoring_streak(spark: SparkSession, base: str, threshold: float = 10.0) -> DataFrame:
@@ -230,7 +230,7 @@ def player_longest_scoring_streak(spark: SparkSession, base: str, threshold: flo
     d = _details(spark, base).where(F.col("player_id").isNotNull() & F.col("game_id").isNotNull())
     per = d.groupBy("player_id", "game_id").agg(F.max("pts").alias("pts"))
     rows = per.join(_game_headers(spark, base).select("game_id", "game_date_est"), "game_id")
-    return sequences.longest_streak(rows, "player_id", ["game_date_est", "game_id"], F.col("pts") > threshold)
+    return sequences.longest_streak(rows, "player_id", ["game_date_est", "game_id"], F.col("pts") > threshold, F.trunc("game_date_est", "year"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -11,7 +11,7 @@ from cumulus.jobs import web_tables
 from cumulus.operators import activity, dashboards, funnels, growth, metric_arrays
 from cumulus.operators.activity import as_date
 from cumulus.session import run_dir
-from cumulus.sources.sinks import insert_ignore
+from cumulus.sources.sinks import add_stored_column, insert_into_stored, read_replaced, replace_table
 from cumulus.sources.tables import read_table
 
 # Last day covered by the event log; growth states are reported up to it.
@@ -67,21 +67,26 @@ def user_devices_cumulated(spark: SparkSession, base: str, day="2025-01-31") ->
     return activity.datelist_step(prev, today, DEVICE_KEYS, day, list_col="device_activity_datelist")
 
 
-def user_devices_datelist_epoch(spark: SparkSession, base: str, day="2025-01-31") -> DataFrame:
-    """The per-device date lists with a parallel list of epoch seconds."""
-    t = user_devices_cumulated(spark, base, day)
-    return t.withColumn("datelist_int", activity.datelist_to_epoch("device_activity_datelist"))
+def user_devices_datelist_epoch(spark: SparkSession, base: str, day="2025-01-31", root: str | None = None) -> DataFrame:
+    """The stored per-device date lists after a parallel list of epoch seconds was added to the table."""
+    path = f"{root or run_dir(spark, 'user_devices')}/user_devices_cumulated"
+    replace_table(user_devices_cumulated(spark, base, day), path)
+    add_stored_column(spark, path, "datelist_int", activity.datelist_to_epoch("device_activity_datelist"))
+    return read_replaced(spark, path)
 
 
-def user_devices_insert_ignore(spark: SparkSession, base: str, day="2025-01-31") -> DataFrame:
-    """Insert day ``day``'s per-device lists into the stored day-before table; stored rows win."""
+def user_devices_insert_ignore(spark: SparkSession, base: str, day="2025-01-31", root: str | None = None) -> DataFrame:
+    """The stored day-before table after day ``day``'s per-device lists were inserted; stored rows win."""
+    path = f"{root or run_dir(spark, 'user_devices')}/user_devices_cumulated"
     day = as_date(day)
     days = _device_days(spark, base, until=day)
     stored = activity.datelist_snapshot(
         days, DEVICE_KEYS, day - dt.timedelta(days=1), list_col="device_activity_datelist"
     )
     new = activity.datelist_snapshot(days, DEVICE_KEYS, day, list_col="device_activity_datelist")
-    return insert_ignore(stored, new, DEVICE_KEYS)
+    replace_table(stored, path)
+    insert_into_stored(spark, path, new, DEVICE_KEYS)
+    return read_replaced(spark, path)
 
 
 def user_browser_datelist_map(spark: SparkSession, base: str) -> DataFrame:

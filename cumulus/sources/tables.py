@@ -18,14 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_snapshot(spark: SparkSession, path: str, period_col: str | None = None, period=None) -> DataFrame:
-    """Scan a stored snapshot table, whole or for one period (partition pruned)."""
-    df = spark.read.parquet(path)
-    if period_col is not None and period is not None:
-        df = df.where(F.col(period_col) == F.lit(period))
-    return df
-
-
 def boolean_text(c) -> F.Column:
     """'true'/'false' in any case to a boolean; anything else is NULL."""
     low = F.lower(F.col(c) if isinstance(c, str) else c)
@@ -50,12 +42,6 @@ def cast_columns(df: DataFrame, casts: Mapping[str, str]) -> DataFrame:
     return df.withColumns(out)
 
 
-def read_typed_csv(spark: SparkSession, path: str, casts: Mapping[str, str]) -> DataFrame:
-    """Read a CSV with a header as text, then cast the chosen columns."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return cast_columns(raw, casts)
-
-
 # Text layout of match completion times in the match export.
 MATCH_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 

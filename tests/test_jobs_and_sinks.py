@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.jobs import daily_aggregate, match_tables, users_cumulated
 from cumulus.operators import star
 from cumulus.plans import actors, matches, players, web
+from cumulus.sources import sinks
 from cumulus.sources.sinks import insert_ignore, upsert, write_lookup_layout
 
 D = dt.date
@@ -131,3 +133,20 @@ def test_layout_compare_and_lookup_layout(spark, sf001, scratch):
     out = os.path.join(scratch, "by_host")
     write_lookup_layout(spark.read.parquet(f"{sf001}/web_events.parquet"), out, "host", 4)
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/web_events.parquet").count()
+
+
+def test_stored_tables_are_replaced_whole_or_not_at_all(spark, scratch):
+    path = f"{scratch}/table"
+    sinks.replace_table(spark.createDataFrame([(1, "old"), (None, "none")], "k int, v string"), path)
+    new = spark.createDataFrame([(1, "new"), (2, "new"), (None, "new")], "k int, v string")
+    sinks.insert_into_stored(spark, path, new, ["k"])
+    expected = {(1, "old"), (None, "none"), (2, "new")}
+    assert {tuple(r) for r in sinks.read_replaced(spark, path).collect()} == expected
+    failing = F.when(F.col("k") == 2, F.raise_error(F.lit("broken off"))).otherwise(F.lit(0))
+    with pytest.raises(Exception, match="broken off"):
+        sinks.add_stored_column(spark, path, "n", failing)
+    assert {tuple(r) for r in sinks.read_replaced(spark, path).collect()} == expected
+    sinks.add_stored_column(spark, path, "n", F.length("v"))
+    assert {tuple(r) for r in sinks.read_replaced(spark, path).collect()} == {(k, v, len(v)) for k, v in expected}
+    with pytest.raises(FileNotFoundError):
+        sinks.read_replaced(spark, f"{scratch}/absent")
