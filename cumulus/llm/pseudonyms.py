@@ -81,7 +81,7 @@ def is_phone(value: str) -> bool:
 
 #: Kinds in order of precedence: name, pattern, check of a value, what of it stays as it is.
 KINDS: tuple[tuple[str, str, Callable[[str], bool], str], ...] = (
-    ("email", r"(?<![\w.+-])\w[\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", lambda v: True, r"@.*"),
+    ("email", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", lambda v: True, r"@.*"),
     ("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", is_iban, r"^[A-Z]{2}"),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", is_address, r"(?!)"),
     ("date", r"(?<![\w./-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?:(?=[Tt]\d\d)|(?![\w/-]))", is_date, r"(?!)"),
@@ -93,6 +93,9 @@ _PATTERNS = [(name, re.compile(p), check, re.compile(stays)) for name, p, check,
 #: What a value must look like where it is only a part of a match: card numbers are printed in groups of three
 #: digits or more, while columns of short numbers often have a right check digit by chance.
 _PARTS = {"card": re.compile(r"\d{4,}(?:[ -]\d{3,})*")}
+#: What stands before a mailbox name: another sign, or a character escaped as in a URL, such as %20.
+_BEFORE_MAILBOX = re.compile(r"%[0-9A-Fa-f]{2}|[^\w.%+-]")
+_LONGEST_MAILBOX = 64
 _DIGIT_NEAR = re.compile(r"\d[\d().+ /-]*\d")
 
 
@@ -115,9 +118,31 @@ def valid_matches(text: str, pattern: re.Pattern[str], check: Callable[[str], bo
         seen = max(seen, m.end())
 
 
+def mail_addresses(text: str, domain: re.Pattern[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address, looking back from its @ no further than a mailbox name can reach."""
+    done = 0
+    for m in domain.finditer(text):
+        near = text[max(done, m.start() - _LONGEST_MAILBOX - 3) : m.start()]
+        name = _BEFORE_MAILBOX.split(near)[-1].lstrip(".%+-")
+        if 0 < len(name) <= _LONGEST_MAILBOX:
+            done = m.end()
+            yield m.start() - len(name), done
+
+
 PSEUDONYMS = "doc_id long, text string, n_replaced int, spans array<struct<start:int,end:int,kind:string>>"
 
 
+def _with_free(spans: list[tuple[int, int, str]], found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Spans, which are in order and apart, and those found that touch none of them."""
+    out, at = [], 0
+    for s in found:
+        while at < len(spans) and spans[at][1] <= s[0]:
+            at += 1
+        if at == len(spans) or s[1] <= spans[at][0]:
+            out.append(s)
+    return sorted(spans + out) if out else spans
+
+
 class Pseudonymizer:
     """Keyed pseudonyms for single values and for all values in a text."""
 
@@ -175,11 +200,11 @@ class Pseudonymizer:
         spans: list[tuple[int, int, str]] = []
         numbers = _DIGIT_NEAR.search(text) is not None
         for kind, pattern, check, _ in _PATTERNS:
-            if "@" in text if kind == "email" else numbers:
-                for start, end in valid_matches(text, pattern, check, _PARTS.get(kind, pattern)):
-                    if all(end <= s or start >= e for s, e, _ in spans):
-                        spans.append((start, end, kind))
-        spans.sort()
+            if kind == "email":
+                spans += [(start, end, kind) for start, end in mail_addresses(text, pattern)]
+            elif numbers:
+                found = valid_matches(text, pattern, check, _PARTS.get(kind, pattern))
+                spans = _with_free(spans, [(start, end, kind) for start, end in found])
         parts, at = [], 0
         for s, e, kind in spans:
             parts += [text[at:s], self.value(text[s:e], kind)]

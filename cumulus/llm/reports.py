@@ -49,8 +49,12 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 
 
 def pseudonymized_documents(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
-    """Every document with its personal data replaced; the key comes from PSEUDONYM_KEY unless it is given."""
-    secret = key or os.environ.get("PSEUDONYM_KEY", "cumulus").encode()
+    """Every document with its personal data replaced.
+
+    The key is the one given, or else that in PSEUDONYM_KEY.  Without either, the run
+    has a random key: values stay linked within it, and nobody can undo it.
+    """
+    secret = key or os.environ.get("PSEUDONYM_KEY", "").encode() or os.urandom(32)
     return pseudonyms.pseudonymize(read_table(spark, base_dir, "documents"), secret)
 
 

@@ -162,6 +162,10 @@ def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+#: Spans whose marks are put into one piece of text together.
+BLOCK_SPANS = 200
+
+
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The same rows and columns with every secret in ``text`` replaced by ``mark``.
 
@@ -169,11 +173,20 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     it is given.  A null text stays null.
     """
     packed = docs.select(F.lit(0).alias("doc_id"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row_"))
+    # Spans are taken by the block, each with its own piece of the text, so that no step handles the whole text for one span.
+    blocks = f"transform(sequence(0, (size(spans) - 1) div {BLOCK_SPANS}), b -> slice(spans, b * {BLOCK_SPANS} + 1, {BLOCK_SPANS}))"
+    ends = f"transform({blocks}, b -> array_max(transform(b, s -> s.end)))"
     cut = F.expr(f"""
-        aggregate(spans, named_struct('out', '', 'at', 0),
-          (a, s) -> if(s.start < a.at, named_struct('out', a.out, 'at', greatest(a.at, s.end)),
-            named_struct('out', concat(a.out, substring(row_.text, a.at + 1, s.start - a.at), {_sql(mark)}), 'at', s.end)),
-          a -> concat(a.out, substring(row_.text, a.at + 1)))
+        transform(array(named_struct('blocks', {blocks}, 'ends', {ends})), x ->
+          concat(
+            array_join(transform(x.blocks, (b, k) ->
+              transform(array(coalesce(array_max(slice(x.ends, 1, k)), 0)), from ->
+                transform(array(substring(row_.text, from + 1, x.ends[k] - from)), part ->
+                  aggregate(b, named_struct('out', '', 'at', from),
+                    (a, s) -> if(s.start < a.at, named_struct('out', a.out, 'at', greatest(a.at, s.end)),
+                      named_struct('out', concat(a.out, substring(part, a.at - from + 1, s.start - a.at), {_sql(mark)}), 'at', s.end)),
+                    a -> a.out))[0])[0]), ''),
+            substring(row_.text, array_max(x.ends) + 1)))[0]
     """)
     new = find_secrets(packed, "row_").withColumn("new_", F.when(F.size("spans") > 0, cut).otherwise(F.col("row_.text")))
     size = F.when(F.size("spans") > 0, F.length("new_"))

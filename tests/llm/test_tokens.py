@@ -131,3 +131,19 @@ def test_long_white_space_is_encoded_like_short(monkeypatch):
     for _ in range(1000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_mail_addresses_are_found_beside_escapes_and_long_text_is_quick():
+    domain = next(p for name, p, *_ in pseudonyms._PATTERNS if name == "email")
+    # addresses made up for the test
+    cases = {
+        "ann.b+c@mail.example, x@y": ["ann.b+c@mail.example"],
+        "q=%20ann@mail.example&b%C3%A9@a.b.de": ["ann@mail.example"],
+        "<-élan_7@b.de>;a@b.de@c.de": ["élan_7@b.de", "a@b.de"],
+        f"{'a' * 64}@b.de {'a' * 65}@b.de @b.de": ["a" * 64 + "@b.de"],
+    }
+    for text, expected in cases.items():
+        assert [text[a:b] for a, b in pseudonyms.mail_addresses(text, domain)] == expected
+    text = "%20%E3%81" * 500_000 + "%20ann@mail.example" + " 1@" * 200_000
+    new, spans = pseudonyms.Pseudonymizer(b"key").text(text)
+    assert len(new) == len(text) and [text[a:b] for a, b, _ in spans] == ["ann@mail.example"]
