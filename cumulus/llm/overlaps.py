@@ -8,8 +8,8 @@ and only these are looked up in the long lists by binary search.
 
 To spread the search, sets meet in groups of bounded size.  In any fixed order of
 shingles, similar sets share one among their first few, so sets that share such a
-shingle are searched together.  Common shingles come last in the order.  Equal
-sets count as one.  A first pass searches each set once, among those of its
+shingle and have about the same size are searched together.  Common shingles come
+last in the order.  Equal sets count as one.  A first pass searches each set once, among those of its
 longest list, which ties most copies together; the second covers every list that
 still holds sets of different classes, so no link between classes is lost.
 """
@@ -17,6 +17,7 @@ still holds sets of different classes, so no link between classes is lost.
 from __future__ import annotations
 
 import heapq
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import groupby
@@ -160,6 +161,17 @@ def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _by_size(postings: DataFrame, percent: int) -> DataFrame:
+    """Split lists by set size, since similar sets differ little in it.
+
+    Sizes fall into bands as wide as similar sets can differ, and a set goes to its
+    own band and the next one, so two similar sets meet in one of them.
+    """
+    band = F.floor(F.log(F.col("n").cast("double")) / (1.001 * math.log(100 / percent)))
+    split = postings.select("name", "n", "token", F.explode(F.array(band, band + 1)).alias("band"))
+    return split.select("name", "n", F.xxhash64("token", "band").alias("token"))
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal each list's sets (token, class, name, n) to blocks so that any two of different classes meet.
 
@@ -250,8 +262,10 @@ def group_overlapping(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     distinct = rows.where("name is not null").select("name", F.col("n_shingles").alias("n"), "first").dropDuplicates(["name"])
     postings = distinct.select("name", "n", F.explode("first").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.sum("n").alias("weight")).where("sets > 1")
-    met = stored(postings.join(lists, "token"), "lists")
+    lists = postings.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    banded = stored(_by_size(postings.join(lists.select("token"), "token"), percent), "postings")
+    lists = banded.groupBy("token").agg(F.count("*").alias("sets"), F.sum("n").alias("weight")).where("sets > 1")
+    met = stored(banded.join(lists, "token"), "lists")
 
     def search(groups: DataFrame, name: str) -> DataFrame:
         together = groups.groupBy("token", "block").agg(F.count("*").alias("sets")).where("sets > 1")
