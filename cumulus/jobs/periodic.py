@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -59,6 +59,23 @@ def read_period(spark: SparkSession, path: str, column: str, value) -> DataFrame
     return spark.read.option("basePath", path).parquet(f"{path}/{column}={value}")
 
 
+def newest_rows(stored: DataFrame, column: str, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``, which begins with the newest period; older periods are left unread.
+
+    ``stored`` is a scan of a table partitioned by the date ``column``, with any filters.
+    Periods are taken from the newest back, each time twice as many, until they hold
+    ``limit`` rows.  Their names come from the file listing.
+    """
+    names = {f.split(f"/{column}=")[1].split("/")[0] for f in stored.inputFiles()}
+    periods, taken, rows = sorted(names, reverse=True), 1, stored
+    while taken < len(periods):
+        rows = stored.where(F.col(column) >= F.lit(periods[taken - 1]).cast("date"))
+        if rows.limit(limit).count() == limit:
+            return rows.orderBy(*order).limit(limit)
+        taken *= 2
+    return stored.orderBy(*order).limit(limit)
+
+
 def advance(
     spark: SparkSession,
     path: str,

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulus.operators.dedupe import count_extra_rows
@@ -26,6 +26,16 @@ def count_rules(df: DataFrame, table: str, rules: dict[str, Column], weight: str
     return agg.select(F.inline(rows)).select(F.lit(table).alias("table_name"), "rule", "violations")
 
 
+def watch_rules(df: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """``df`` with its violations of ``rules`` (SQL conditions) counted while it is written, without another scan.
+
+    ``Observation.get`` gives the counts after the write.  A task that is run again
+    after its executor is lost may count its rows twice; rows written are not affected.
+    """
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.expr(rule)).alias(name) for name, rule in rules.items()]), seen
+
+
 def unique_rule(df: DataFrame, table: str, rule: str, keys: Sequence[str]) -> DataFrame:
     """Rows beyond the first per key (NULL equal to NULL)."""
     return rule_row(table, rule, count_extra_rows(df, keys))

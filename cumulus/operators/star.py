@@ -71,6 +71,40 @@ def top_by_filtered_sum(df: DataFrame, where: Column, keys: Sequence[str], measu
     return per.orderBy(F.col(name).desc(), *[F.col(c).asc_nulls_last() for c in keys]).limit(k)
 
 
+def player_careers(details: DataFrame, matches: DataFrame, medal_players: DataFrame, maps: DataFrame) -> DataFrame:
+    """One career record per player: matches, wins, kills, deaths, medals and the map played most.
+
+    Every side is reduced to one row per match, or per match and player, before it is
+    joined, so a match with several medal types counts its kills once.  On tables
+    bucketed by ``match_id`` all of this needs no exchange (see :func:`match_medal_join`
+    for the setting); players are then summed per map before they are brought together.
+    """
+    played = matches.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(F.min("mapid").alias("mapid"))
+    per_match = details.where(F.col("match_id").isNotNull() & F.col("player_gamertag").isNotNull())
+    per_match = per_match.groupBy("match_id", "player_gamertag").agg(
+        F.max("player_total_kills").alias("kills"),
+        F.max("player_total_deaths").alias("deaths"),
+        F.max(F.coalesce(F.col("did_win") == "1", F.lit(False)).cast("int")).alias("won"),
+    )
+    medals = medal_players.distinct().groupBy("match_id", "player_gamertag").agg(F.sum("count").alias("medals"))
+    rows = per_match.join(played, "match_id").join(medals, ["match_id", "player_gamertag"], "left")
+    sums = {"num_wins": "won", "total_kills": "kills", "total_deaths": "deaths", "num_medals": "medals"}
+    per_map = rows.groupBy("player_gamertag", "mapid").agg(
+        F.count(F.lit(1)).alias("num_matches"), *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums.items()]
+    )
+    # The smallest of (-matches, map) is the map played most, ties to the smaller id.
+    favourite = F.when(F.col("mapid").isNotNull(), F.struct((-F.col("num_matches")).alias("n"), "mapid"))
+    careers = per_map.groupBy("player_gamertag").agg(
+        F.sum("num_matches").alias("num_matches"), *[F.sum(n).alias(n) for n in sums], F.min(favourite)["mapid"].alias("top_mapid")
+    )
+    names = broadcast_if_small(maps.select(F.col("mapid").alias("top_mapid"), F.col("name").alias("top_map_name")))
+    return careers.join(names, "top_mapid", "left").select(
+        "player_gamertag", "num_matches", "num_wins", "total_kills", "total_deaths",
+        F.try_divide(F.col("total_kills").cast("double"), F.col("total_deaths")).alias("kills_per_death"),
+        "num_medals", "top_mapid", "top_map_name",
+    )
+
+
 def compare_layouts(df: DataFrame, candidates: Sequence[str], root: str) -> DataFrame:
     """Write ``df`` once per candidate sort order (sorted within files) and report rows and bytes.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
@@ -137,7 +138,7 @@ def insert_ignore(
     return target.unionByName(fresh)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new version of a whole table beside the stored one, then point readers to it.
 
     ``df`` may read the stored version.  The pointer is one row appended after all
@@ -147,7 +148,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     """
     number = max((r["number"] for r in _versions(df.sparkSession, path)), default=0) + 1
     folder = f"version={number}-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{folder}")
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
     df.sparkSession.createDataFrame([(number, folder)], "number int, folder string").coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
@@ -160,12 +161,13 @@ def _versions(spark: SparkSession, path: str) -> list:
         raise
 
 
-def read_replaced(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version that :func:`replace_table` has completed."""
+def read_replaced(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest version that :func:`replace_table` has completed; a partitioned table without rows needs its ``schema``."""
     rows = _versions(spark, path)
     if not rows:
         raise FileNotFoundError(f"no stored version of {path}")
-    return spark.read.parquet(f"{path}/{max(rows)['folder']}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}/{max(rows)['folder']}")
 
 
 def insert_into_stored(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:

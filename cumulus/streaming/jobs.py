@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cumulus.jobs.periodic import read_stored
 from cumulus.streaming import traffic
 
 # What closes a bounded stream: a message later than all others, which moves the watermark past them.
@@ -27,6 +28,10 @@ LAST_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 LAST_MESSAGE = (-1, -1, LAST_TIME, '{"event_time":"9000-01-01T00:00:00.000Z"}')
 
 
+# How long a location that was looked up stays valid.
+CACHE_DAYS = 30
+
+
 def read_traffic_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -119,6 +124,31 @@ def start_parse(
     return (w.trigger(**trigger) if trigger else w).start()
 
 
+def resolve_cached(
+    ips: DataFrame, resolve: Callable[[DataFrame], DataFrame], cache: str, query: str, batch_id: int, today: dt.date | None = None
+) -> DataFrame:
+    """Locations of distinct addresses; those found within :data:`CACHE_DAYS` come from ``cache``, the others are added to it.
+
+    Failed lookups are kept like others, so an address has one location until it
+    expires.  The cache is partitioned by day, and expired days are never read.  A
+    replayed micro-batch leaves its own earlier entries out and replaces them.
+    """
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+    stored = read_stored(ips.sparkSession, cache)
+    if stored is None:
+        new, known = ips, None
+    else:
+        own = (F.col("query_id") == query) & (F.col("batch_id") == batch_id)
+        fresh = stored.where((F.col("resolved_on") > F.lit(today - dt.timedelta(days=CACHE_DAYS))) & ~own)
+        # Jobs that share a cache may have looked an address up twice.
+        known = fresh.join(ips, "ip", "left_semi").groupBy("ip").agg(F.max_by("geodata", F.struct("resolved_on", "geodata")).alias("geodata"))
+        new = ips.join(known, "ip", "left_anti")
+    folder = batch_folder(f"{cache}/resolved_on={today}", query, batch_id)
+    resolve(new).write.mode("overwrite").parquet(folder)
+    added = ips.sparkSession.read.parquet(folder)
+    return added if known is None else added.unionByName(known)
+
+
 def start_enrich(
     raw: DataFrame,
     out_path: str,
@@ -126,13 +156,15 @@ def start_enrich(
     ranges: DataFrame | None = None,
     resolver: Callable[[str], dict | None] | None = None,
     timeout: float = 2.0,
+    cache: str | None = None,
     publish: Callable[[DataFrame, int], None] | None = None,
     trigger: Mapping | None = None,
 ) -> StreamingQuery:
     """Append enriched events to ``out_path`` (the processed events table).
 
     Locations come from an IP range table or from a resolver called once
-    per distinct address of a micro-batch.  ``publish`` may also send the
+    per distinct address of a micro-batch, or, with a ``cache`` folder, once in
+    :data:`CACHE_DAYS` (see :func:`resolve_cached`).  ``publish`` may also send the
     rows elsewhere (see :func:`json_publisher`).  Errors fail the query.
     """
     if ranges is None and resolver is None:
@@ -142,7 +174,12 @@ def start_enrich(
         events = traffic.parse_events(batch).persist()
         try:
             ips = events.where(F.col("ip").isNotNull()).select("ip").distinct()
-            locs = traffic.resolve_by_ranges(ips, ranges) if ranges is not None else traffic.resolve_with(ips, resolver, timeout)
+            if ranges is not None:
+                locs = traffic.resolve_by_ranges(ips, ranges)
+            elif cache is None:
+                locs = traffic.resolve_with(ips, resolver, timeout)
+            else:
+                locs = resolve_cached(ips, lambda new: traffic.resolve_with(new, resolver, timeout), cache, query_id(batch), batch_id)
             enriched = traffic.enrich_location(events, locs)
             _write_batch(enriched, out_path, query_id(batch), batch_id)
             if publish is not None:

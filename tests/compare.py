@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "web_events", "devices", "traffic_stream", "player_seasons", "games", "game_details", "actor_films",
-    "matches", "match_details", "medals_matches_players", "medals", "maps", "nation", "region",
+    "matches", "match_details", "medals_matches_players", "medals", "maps", "nation", "region", "ip_locations",
 ]
 
 
