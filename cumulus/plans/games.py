@@ -322,3 +322,13 @@ SELECT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type,
        to_json({'abbreviation': max(team_abbreviation), 'city': max(team_city)}) AS properties
 FROM game_details WHERE team_id IS NOT NULL GROUP BY team_id
 """
+
+PLAYER_DNP_RATE_SQL = f"""
+WITH {_ONE_GAME},
+     d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id
+                                ORDER BY pts DESC NULLS LAST, min DESC NULLS LAST) AS rn FROM game_details) WHERE rn = 1)
+SELECT d.player_id, d.team_id = g.home_team_id AS is_playing_at_home, max(player_name) AS player_name, count(*) AS num_games,
+       coalesce(sum(round_even(d.pts, 0)), 0) AS total_points, count(*) FILTER (contains(comment, 'DNP')) AS num_dnp,
+       count(*) FILTER (contains(comment, 'DNP')) / count(*) AS dnp_share
+FROM d JOIN g ON d.game_id = g.game_id WHERE d.player_id IS NOT NULL GROUP BY 1, 2
+"""

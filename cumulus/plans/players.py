@@ -103,3 +103,12 @@ SELECT player_name, f AS first_active_year, last AS last_active_year,
        years_active, s AS current_season
 FROM h
 """
+
+PLAYER_IMPROVEMENT_RATIO_SQL = """
+WITH r AS (SELECT player_name, season, pts, row_number() OVER (PARTITION BY player_name, season ORDER BY pts DESC NULLS LAST, gp DESC) AS rn
+           FROM player_seasons WHERE season BETWEEN 1996 AND 2001),
+     s AS (SELECT player_name, pts, row_number() OVER (PARTITION BY player_name ORDER BY season) AS n,
+                  count(*) OVER (PARTITION BY player_name) AS total FROM r WHERE rn = 1)
+SELECT b.player_name, b.pts / CASE WHEN a.pts = 0 THEN 1 ELSE a.pts END AS pts_ratio
+FROM s b JOIN s a ON a.player_name = b.player_name AND a.n = 1 WHERE b.n = b.total AND b.pts > 20
+"""

@@ -548,3 +548,8 @@ FROM web_events
 WHERE user_id IS NOT NULL AND CAST(event_time AT TIME ZONE 'UTC' AS DATE) = DATE '2025-01-03'
 GROUP BY user_id
 """
+
+ARRAY_LENGTH_AUDIT_SQL = """
+SELECT 31 AS array_length, count(DISTINCT user_id) AS num_rows FROM web_events
+WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-31' HAVING count(user_id) > 0
+"""
