@@ -1,15 +1,14 @@
 """Find toxic documents and the sentences that make them so.
 
 Labels mark whole documents, while offence sits in single sentences.  Each
-sentence gets a probability from its words, and a passage is toxic if at least
-one of its sentences is: one minus the product of their complements
-(*noisy-or*).  A document is as toxic as its worst passage.  Training fits the
-weights to document labels through that formula, so the weights also tell which
-sentences offend.
+sentence gets a probability from its words, and a document is toxic if at least
+one of its sentences is: one minus the product of their complements (*noisy-or*).
+Training fits the weights to document labels through that formula, so the weights
+also tell which sentences offend.
 
-Length alone makes no document toxic: sentences without known words share one
-small chance for the whole document, and doubtful words add up only within a
-passage.
+Length alone makes no document toxic.  A sentence without known words still has a
+small chance, the background.  It is taken out of every sentence and counted once
+for the whole document, so only what words add to it adds up.
 
 Weights belong to whole words and to *stems*, the beginnings of longer words, so
 that inflected and compounded forms that the labelled documents lack count too.
@@ -34,8 +33,6 @@ SAMPLE_DOCS = 16_000
 SAMPLE_CHARS = 40_000_000
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
-#: Characters of a passage, more than most documents have.
-PASSAGE = 10_000
 #: Letters of the shortest and longest stems.
 STEM = (4, 16)
 #: Words whose stems are remembered at a time.
@@ -96,7 +93,8 @@ class SentenceModel:
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Probability that a text is toxic, and (start, end, probability) of sentences at 0.5 or more."""
-        calm, worst, passage, found, weights, stems = 0.0, 0.0, 0, [], self.weights, self.stems
+        background = np.logaddexp(0.0, self.bias)
+        calm, found, weights, stems = -background, [], self.weights, self.stems
         lowered = text.lower()
         if len(lowered) != len(text):
             lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
@@ -104,14 +102,11 @@ class SentenceModel:
             hits = stems.of(m[0])
             if not hits:
                 continue
-            if m.start() // PASSAGE != passage:
-                calm, passage = 0.0, m.start() // PASSAGE
             z = self.bias + sum(weights[w] for w in hits)
-            calm -= np.logaddexp(0.0, z)
-            worst = min(worst, calm)
+            calm -= np.logaddexp(0.0, z) - background
             if z >= 0:
                 found.append((m.start(), m.end(), float(1 / (1 + np.exp(-z)))))
-        return float(-np.expm1(worst - np.logaddexp(0.0, self.bias))), found
+        return float(-np.expm1(calm)), found
 
 
 def linked_stems(texts: list[str], toxic: np.ndarray, least_docs: int, least_link: float) -> dict[str, float]:
@@ -156,7 +151,8 @@ def fit(texts: list[str], labels: list[int], rounds: int = 400, least_docs: int
     """Learn sentence weights from document labels by gradient steps on the noisy-or likelihood.
 
     Weights start from the log-odds ratios of ``linked_stems`` and are held near
-    them where the labels leave them open.  With labels of one kind only, the
+    them where the labels leave them open; none falls below zero, as no word makes up
+    for an offence.  With labels of one kind only, the
     model always gives that kind's share.
     """
     y = np.array(labels, float)
@@ -166,16 +162,13 @@ def fit(texts: list[str], labels: list[int], rounds: int = 400, least_docs: int
     n_docs = len(y)
     usual = linked_stems(texts, y > 0, least_docs, least_link)
     stems, number = Stems(usual), {s: k for k, s in enumerate(usual)}
-    owner: list[int] = []  # passage of each sentence with known stems
+    owner: list[int] = []  # document of each sentence with known stems
     pairs: list[tuple[int, int]] = []
-    lowered = [text.lower() for text in texts]
-    passages = np.array([len(text) // PASSAGE + 1 for text in lowered])
-    first = np.cumsum(passages) - passages
-    for at, text in zip(first.tolist(), lowered, strict=True):
-        for m in _SENTENCE.finditer(text):
+    for at, text in enumerate(texts):
+        for m in _SENTENCE.finditer(text.lower()):
             if hits := stems.of(m[0]):
                 pairs += [(len(owner), number[s]) for s in hits]
-                owner.append(at + m.start() // PASSAGE)
+                owner.append(at)
     row, col = np.array(pairs, np.int64).reshape(-1, 2).T
     of = np.array(owner, np.int64)
     start = np.array(list(usual.values()))
@@ -184,16 +177,15 @@ def fit(texts: list[str], labels: list[int], rounds: int = 400, least_docs: int
     for k in range(rounds):
         z = bias + np.bincount(row, w[col], len(of))
         p, p_plain = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
-        each = -np.bincount(of, np.logaddexp(0, z), passages.sum())
-        worst = np.minimum.reduceat(each, first)
-        calm = worst - np.logaddexp(0, bias)
+        background = np.logaddexp(0, bias)
+        calm = -background - np.bincount(of, np.logaddexp(0, z) - background, n_docs)
         pull = np.where(y > 0, np.exp(calm) / np.maximum(-np.expm1(calm), 1e-9), -1.0) / n_docs
-        felt = np.where(each == np.repeat(worst, passages), np.repeat(pull, passages), 0.0)[of] * p
+        felt = pull[of] * p
         step = np.bincount(col, felt[row], len(number)) - pull_back * (w - start)
-        step_bias = felt.sum() + pull.sum() * p_plain
+        step_bias = felt.sum() + (pull.sum() - pull[of].sum()) * p_plain
         square, square_bias = 0.9 * square + 0.1 * step**2, 0.9 * square_bias + 0.1 * step_bias**2
         rate = 0.3 / (1 + k / 40)
-        w += rate * step / (np.sqrt(square) + 1e-6)
+        w = np.maximum(w + rate * step / (np.sqrt(square) + 1e-6), 0)
         bias += rate * step_bias / (np.sqrt(square_bias) + 1e-6)
     return SentenceModel(float(bias), {x: float(w[k]) for x, k in number.items()})
 
