@@ -5,8 +5,10 @@ an *anchor*, the place with the smallest hash in its first part, and equal
 strings have equal anchors.  Only text around anchors whose following bytes occur
 twice goes on.  There, each shard sorts all suffixes into a suffix array by
 Larsson-Sadakane refinement, takes the common prefixes of neighbours as Kasai
-does, and so gets its distinct strings of the least length.  The sorted strings
-of all shards are then merged by binary search on their fingerprints.
+does, and so numbers its distinct strings of the least length in sorted order.
+The strings of all shards are merged by binary search on their fingerprints, and
+each shard gets back the numbers of those that occur more than once.  The places
+that its suffix array has under these numbers are then removed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.llm.exchange import RUNS, Roller, among, answered, covered, deal, repeated, runs
+from cumulus.llm.exchange import ANSWERS, RUNS, Roller, among, answered, covered, deal, pack_keys, repeated, runs, unpack_keys
 
 LEAST_BYTES = 400
 _REACH = 128
@@ -28,6 +30,9 @@ _CHUNK_BYTES = 400_000
 #: A place takes 21 bits, so that two ranks and a place fit one number.
 _PLACE_BITS = 21
 _MOST_SUFFIXES = (1 << _PLACE_BITS) - 1
+#: Bytes sorted in one suffix array.
+ARRAY_BYTES = _MOST_SUFFIXES
+STRINGS = "shard int, bucket int, keys binary, numbers binary, many binary"
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _SYMBOLS = np.random.default_rng(400).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,17 +106,60 @@ def common_prefixes(text: np.ndarray, sa: np.ndarray) -> np.ndarray:
     return np.maximum(shared[start] - (place - start), 0)[sa]
 
 
-def distinct_strings(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The joined parts, a start of each distinct string of ``length`` within a part, and how often it occurs."""
+def sorted_strings(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined parts, the starts of all strings of ``length`` within a part in sorted order, and each one's number.
+
+    Equal strings have equal numbers, counted from 0.
+    """
     text = np.frombuffer(b"".join(parts), np.uint8)
     ends = np.repeat(np.cumsum([len(p) for p in parts]), [len(p) for p in parts])
     sa = suffix_array(text)
-    group = np.cumsum(common_prefixes(text, sa) < length) - 1
+    group = np.cumsum(common_prefixes(text, sa) < length)
     whole = sa + length <= ends[sa]
-    sizes = np.bincount(group[whole], minlength=1)
-    chosen = np.zeros(len(sizes), np.int64)
-    chosen[group[whole]] = sa[whole]
-    return text, chosen[sizes > 0], sizes[sizes > 0]
+    return text, sa[whole], np.cumsum(np.diff(group[whole], prepend=group[whole][:1]) > 0)
+
+
+def _together(parts: list[bytes], most: int) -> Iterator[list[bytes]]:
+    """Parts in runs of up to ``most`` bytes."""
+    held, size = [], 0
+    for part in parts:
+        if size + len(part) > most:
+            yield held
+            held, size = [], 0
+        held.append(part)
+        size += len(part)
+    if held:
+        yield held
+
+
+def _send(shard: int, keys: np.ndarray, many: np.ndarray, ranges: int) -> pa.Table:
+    """A shard's strings as a row for each range of keys: fingerprints, numbers, and which occur more than once."""
+    order = np.argsort(keys)
+    keys, many, numbers = keys[order], many[order], order.astype(np.uint32)
+    width = (1 << 64) // ranges + 1
+    cuts = [0, *np.searchsorted(keys, np.array([width * k for k in range(1, ranges)], np.uint64)).tolist(), len(keys)]
+    rows = [
+        (shard, k, pack_keys(keys[a:b]), numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(many[a:b]).tobytes())
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
+        if b > a
+    ]
+    cols = list(zip(*rows, strict=True)) or [[]] * 5
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(cols, kinds, strict=True)], [f.split()[0] for f in STRINGS.split(", ")])
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """For each row of a range, the numbers of its strings that occur more than once in the corpus, in rising order."""
+    own = [unpack_keys(k.as_py()) for k in table.column("keys")]
+    many = [k[np.unpackbits(np.frombuffer(m.as_py(), np.uint8), count=len(k)).view(bool)] for k, m in zip(own, table.column("many"), strict=True)]
+    every = np.sort(np.concatenate(own))
+    repeats = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *many]))
+    hits = []
+    for keys, sent in zip(own, table.column("numbers"), strict=True):
+        numbers = np.ascontiguousarray(np.frombuffer(sent.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        hits.append(np.sort(numbers[among(keys, repeats)]).astype(np.uint64))
+    cells = [pa.array([len(h) for h in hits], pa.int32()), pa.array([pack_keys(h) for h in hits], pa.binary())]
+    return pa.table([table.column("shard"), table.column("bucket"), *cells], ["shard", "bucket", "sent", "hits"])
 
 
 def _chunks(texts: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -157,7 +205,7 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     """
     dealt, ranges = deal(docs)
     tail = least - min(_REACH, least // 2) + 1
-    shift = np.uint64(16)
+    shift, most = np.uint64(16), ARRAY_BYTES
 
     def keys_of(roller: Roller, text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
         return roller.windows(_SYMBOLS[text], length, at)
@@ -177,22 +225,11 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
         own, which = np.unique(anchor, return_inverse=True)
         return starts[among(keys_of(roller, text, own, tail) >> shift << shift, hits)[which]]
 
-    def sort_suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
-        roller, out = Roller(), [np.zeros(0, np.uint64)]
-        hits = answered(found, anchor_keys(roller, table.column("text")))
-        parts: dict[bytes, bool] = {}  # each candidate region once, and whether it came again
-        size = 0
-
-        def close() -> None:
-            nonlocal size
-            text, at, times = distinct_strings(list(parts), least)
-            keys = keys_of(roller, text, at, least)
-            again = np.repeat(list(parts.values()), [len(p) for p in parts])[at]
-            out.extend([keys, keys[(times > 1) | again]])
-            parts.clear()
-            size = 0
-
-        for _, _, text, bounds in _chunks(table.column("text")):
+    def regions(texts: pa.ChunkedArray, found: pa.Table) -> dict[bytes, list[tuple[int, int]]]:
+        """Text where repeats can be, each with its places (chunk and start), in an order that row order does not change."""
+        roller, places = Roller(), {}
+        hits = answered(found, anchor_keys(roller, texts))
+        for chunk, (_, _, text, bounds) in enumerate(_chunks(texts)):
             starts = candidates(roller, text, bounds, hits)
             if not len(starts):
                 continue
@@ -200,33 +237,43 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
             cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(ends) != 0)) + 1
             raw = text.tobytes()
             for a, b in zip(starts[np.r_[0, cut]].tolist(), (starts[np.r_[cut - 1, len(starts) - 1]] + least).tolist(), strict=True):
-                for s in range(a, b - least + 1, _MOST_SUFFIXES - least):
-                    part = raw[s : min(b, s + _MOST_SUFFIXES)]
-                    if part in parts:
-                        parts[part] = True
-                        continue
-                    if size + len(part) > _MOST_SUFFIXES:
-                        close()
-                    parts[part] = False
-                    size += len(part)
-        if parts:
-            close()
-        return runs(table.column("shard")[0].as_py(), np.concatenate(out), ranges)
+                for s in range(a, b - least + 1, most - least + 1):
+                    places.setdefault(raw[s : min(b, s + most)], []).append((chunk, s))
+        return {part: places[part] for part in sorted(places)}
+
+    def sort_suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
+        places, roller = regions(table.column("text"), found), Roller()
+        keys, many = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+        for parts in _together(list(places), most):
+            text, at, number = sorted_strings(parts, least)
+            first = np.flatnonzero(np.diff(number, prepend=-1))
+            copied = np.repeat([len(places[p]) > 1 for p in parts], [len(p) for p in parts])
+            keys.append(keys_of(roller, text, at[first], least))
+            many.append((np.diff(np.r_[first, len(at)]) > 1) | copied[at[first]])
+        return _send(table.column("shard")[0].as_py(), np.concatenate(keys), np.concatenate(many), ranges)
 
     names = ["row_", "kept", "n_bytes", "n_removed", "n_spans"]
     schema = T.StructType([dealt.schema["row_"], T.StructField("kept", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in names[2:]]])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
-        roller, texts = Roller(), table.column("text")
+        texts = table.column("text")
         near, repeats = (found.filter(pc.equal(found.column("step"), k)) for k in (1, 2))
-        hits = answered(near, anchor_keys(roller, texts))
-        own = [(s, keys_of(roller, t, s, least)) for _, _, t, b in _chunks(texts) for s in [candidates(roller, t, b, hits)]]
-        strings = answered(repeats, np.concatenate([np.zeros(0, np.uint64), *[k for _, k in own]]))
+        numbers = np.sort(np.concatenate([np.zeros(0, np.uint64), *[unpack_keys(h.as_py()) for h in repeats.column("hits")]])).astype(np.int64)
+        marked = [np.zeros(len(text), bool) for _, _, text, _ in _chunks(texts)]
+        places, before = regions(texts, near) if len(numbers) else {}, 0
+        for parts in _together(list(places), most):
+            text, at, number = sorted_strings(parts, least)
+            again = np.zeros(number[-1] + 1, bool)
+            again[numbers[slice(*np.searchsorted(numbers, [before, before + len(again)]))] - before] = True
+            before += len(again)
+            goes, start = covered(at[again[number]], least, len(text)), 0
+            for part in parts:
+                for chunk, s in places[part]:
+                    marked[chunk][s : s + len(part)] |= goes[start : start + len(part)]
+                start += len(part)
         kept: list[bytes] = []
         counts: list[tuple[int, int, int]] = []
-        for (_, _, text, bounds), (starts, keys) in zip(_chunks(texts), own, strict=True):
-            starts = starts[among(keys, strings)]
-            gone = covered(starts, least, len(text))
+        for (_, _, text, bounds), gone in zip(_chunks(texts), marked, strict=True):
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 g = gone[a:b]
                 kept.append(text[a:b][~g].tobytes())
@@ -236,6 +283,7 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
 
     by_shard = dealt.groupBy("shard")
     near = repeated(by_shard.applyInArrow(anchors, RUNS))
-    strings = repeated(by_shard.cogroup(near.groupBy("shard")).applyInArrow(sort_suffixes, RUNS))
+    sent = by_shard.cogroup(near.groupBy("shard")).applyInArrow(sort_suffixes, STRINGS)
+    strings = sent.groupBy("bucket").applyInArrow(_merge, ANSWERS)
     both = near.withColumn("step", F.lit(1)).union(strings.withColumn("step", F.lit(2)))
     return by_shard.cogroup(both.groupBy("shard")).applyInArrow(remove, schema)

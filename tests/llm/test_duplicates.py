@@ -63,6 +63,18 @@ def test_suffix_array_and_common_prefixes():
         assert suffixes.common_prefixes(data, array).tolist() == shared
 
 
+def test_sorted_strings_number_equal_strings_alike():
+    text, at, number = suffixes.sorted_strings([b"abcab", b"xab", b"a", b"bcab"], 2)
+    assert [text[i : i + 2].tobytes() for i in at] == [b"ab"] * 4 + [b"bc"] * 2 + [b"ca"] * 2 + [b"xa"]
+    assert number.tolist() == [0, 0, 0, 0, 1, 1, 2, 2, 3]
+    assert suffixes.sorted_strings([], 2)[2].tolist() == []
+
+
+def test_repeated_strings_over_several_suffix_arrays(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "ARRAY_BYTES", 300)
+    test_repeated_strings_equal_a_count_of_all_strings(spark)
+
+
 def roots(fps, radius):
     root = {f: f for f in fps}
     changed = True
