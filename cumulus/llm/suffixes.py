@@ -5,10 +5,10 @@ an *anchor*, the place with the smallest hash in its first part, and equal
 strings have equal anchors.  Only text around anchors whose following bytes occur
 twice goes on.  There, each shard sorts all suffixes into a suffix array by
 Larsson-Sadakane refinement, takes the common prefixes of neighbours as Kasai
-does, and so numbers its distinct strings of the least length in sorted order.
-The strings of all shards are merged by binary search on their fingerprints, and
-each shard gets back the numbers of those that occur more than once.  The places
-that its suffix array has under these numbers are then removed.
+does, and so knows which strings of the least length are equal.  The strings of all
+shards, each with its place from the array, are merged by binary search on their
+fingerprints.  A shard gets back the places of those that occur more than once,
+and these are removed.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _PLACE_BITS = 21
 _MOST_SUFFIXES = (1 << _PLACE_BITS) - 1
 #: Bytes sorted in one suffix array.
 ARRAY_BYTES = _MOST_SUFFIXES
-STRINGS = "shard int, bucket int, keys binary, numbers binary, many binary"
+STRINGS = "shard int, bucket int, keys binary, places binary, many binary"
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _SYMBOLS = np.random.default_rng(400).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -132,14 +132,14 @@ def _together(parts: list[bytes], most: int) -> Iterator[list[bytes]]:
         yield held
 
 
-def _send(shard: int, keys: np.ndarray, many: np.ndarray, ranges: int) -> pa.Table:
-    """A shard's strings as a row for each range of keys: fingerprints, numbers, and which occur more than once."""
+def _send(shard: int, keys: np.ndarray, places: np.ndarray, many: np.ndarray, ranges: int) -> pa.Table:
+    """A shard's strings as a row for each range of keys: fingerprints, places, and which occur more than once."""
     order = np.argsort(keys)
-    keys, many, numbers = keys[order], many[order], order.astype(np.uint32)
+    keys, many, places = keys[order], many[order], places[order].astype(np.uint32)
     width = (1 << 64) // ranges + 1
     cuts = [0, *np.searchsorted(keys, np.array([width * k for k in range(1, ranges)], np.uint64)).tolist(), len(keys)]
     rows = [
-        (shard, k, pack_keys(keys[a:b]), numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(many[a:b]).tobytes())
+        (shard, k, pack_keys(keys[a:b]), places[a:b].view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(many[a:b]).tobytes())
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
         if b > a
     ]
@@ -149,15 +149,15 @@ def _send(shard: int, keys: np.ndarray, many: np.ndarray, ranges: int) -> pa.Tab
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """For each row of a range, the numbers of its strings that occur more than once in the corpus, in rising order."""
+    """For each row of a range, the places of its strings that occur more than once in the corpus, in rising order."""
     own = [unpack_keys(k.as_py()) for k in table.column("keys")]
     many = [k[np.unpackbits(np.frombuffer(m.as_py(), np.uint8), count=len(k)).view(bool)] for k, m in zip(own, table.column("many"), strict=True)]
     every = np.sort(np.concatenate(own))
     repeats = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *many]))
     hits = []
-    for keys, sent in zip(own, table.column("numbers"), strict=True):
-        numbers = np.ascontiguousarray(np.frombuffer(sent.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        hits.append(np.sort(numbers[among(keys, repeats)]).astype(np.uint64))
+    for keys, sent in zip(own, table.column("places"), strict=True):
+        places = np.ascontiguousarray(np.frombuffer(sent.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        hits.append(np.sort(places[among(keys, repeats)]).astype(np.uint64))
     cells = [pa.array([len(h) for h in hits], pa.int32()), pa.array([pack_keys(h) for h in hits], pa.binary())]
     return pa.table([table.column("shard"), table.column("bucket"), *cells], ["shard", "bucket", "sent", "hits"])
 
@@ -243,14 +243,16 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
 
     def sort_suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
         places, roller = regions(table.column("text"), found), Roller()
-        keys, many = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+        keys, at_all, many, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
         for parts in _together(list(places), most):
             text, at, number = sorted_strings(parts, least)
             first = np.flatnonzero(np.diff(number, prepend=-1))
             copied = np.repeat([len(places[p]) > 1 for p in parts], [len(p) for p in parts])
-            keys.append(keys_of(roller, text, at[first], least))
-            many.append((np.diff(np.r_[first, len(at)]) > 1) | copied[at[first]])
-        return _send(table.column("shard")[0].as_py(), np.concatenate(keys), np.concatenate(many), ranges)
+            keys.append(keys_of(roller, text, at[first], least)[number])
+            at_all.append(at + before)
+            many.append((np.diff(np.r_[first, len(at)]) > 1)[number] | copied[at])
+            before += len(text)
+        return _send(table.column("shard")[0].as_py(), *map(np.concatenate, (keys, at_all, many)), ranges)
 
     names = ["row_", "kept", "n_bytes", "n_removed", "n_spans"]
     schema = T.StructType([dealt.schema["row_"], T.StructField("kept", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in names[2:]]])
@@ -258,15 +260,14 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         texts = table.column("text")
         near, repeats = (found.filter(pc.equal(found.column("step"), k)) for k in (1, 2))
-        numbers = np.sort(np.concatenate([np.zeros(0, np.uint64), *[unpack_keys(h.as_py()) for h in repeats.column("hits")]])).astype(np.int64)
+        repeated_at = np.sort(np.concatenate([np.zeros(0, np.uint64), *[unpack_keys(h.as_py()) for h in repeats.column("hits")]])).astype(np.int64)
         marked = [np.zeros(len(text), bool) for _, _, text, _ in _chunks(texts)]
-        places, before = regions(texts, near) if len(numbers) else {}, 0
+        places, before = regions(texts, near) if len(repeated_at) else {}, 0
         for parts in _together(list(places), most):
-            text, at, number = sorted_strings(parts, least)
-            again = np.zeros(number[-1] + 1, bool)
-            again[numbers[slice(*np.searchsorted(numbers, [before, before + len(again)]))] - before] = True
-            before += len(again)
-            goes, start = covered(at[again[number]], least, len(text)), 0
+            size = sum(map(len, parts))
+            own = repeated_at[slice(*np.searchsorted(repeated_at, [before, before + size]))] - before
+            goes, start = covered(own, least, size), 0
+            before += size
             for part in parts:
                 for chunk, s in places[part]:
                     marked[chunk][s : s + len(part)] |= goes[start : start + len(part)]
