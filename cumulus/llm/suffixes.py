@@ -5,10 +5,10 @@ an *anchor*, the place with the smallest hash in its first part, and equal
 strings have equal anchors.  Only text around anchors whose following bytes occur
 twice goes on.  There, each shard sorts all suffixes into a suffix array by
 Larsson-Sadakane refinement, takes the common prefixes of neighbours as Kasai
-does, and so knows which strings of the least length are equal.  The strings of all
-shards, each with its place from the array, are merged by binary search on their
-fingerprints.  A shard gets back the places of those that occur more than once,
-and these are removed.
+does, and so knows which strings of the least length it has more than once.  The
+distinct strings of all shards, with the places of single ones, are merged by binary
+search on their fingerprints.  A shard gets back the places of those that other
+shards have too, and removes them with its own repeats.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _PLACE_BITS = 21
 _MOST_SUFFIXES = (1 << _PLACE_BITS) - 1
 #: Bytes sorted in one suffix array.
 ARRAY_BYTES = _MOST_SUFFIXES
-STRINGS = "shard int, bucket int, keys binary, places binary, many binary"
+STRINGS = "shard int, bucket int, keys binary, places binary, many binary, sure binary"
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _SYMBOLS = np.random.default_rng(400).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -132,32 +132,37 @@ def _together(parts: list[bytes], most: int) -> Iterator[list[bytes]]:
         yield held
 
 
-def _send(shard: int, keys: np.ndarray, places: np.ndarray, many: np.ndarray, ranges: int) -> pa.Table:
-    """A shard's strings as a row for each range of keys: fingerprints, places, and which occur more than once."""
+def _send(shard: int, keys: np.ndarray, places: np.ndarray, many: np.ndarray, sure: np.ndarray, ranges: int) -> pa.Table:
+    """A shard's distinct strings as a row for each range of keys.
+
+    A row has their fingerprints, which of them occur more than once, and the places
+    of the others.  The first also has ``sure``, all places of repeats in the shard.
+    """
     order = np.argsort(keys)
     keys, many, places = keys[order], many[order], places[order].astype(np.uint32)
     width = (1 << 64) // ranges + 1
     cuts = [0, *np.searchsorted(keys, np.array([width * k for k in range(1, ranges)], np.uint64)).tolist(), len(keys)]
     rows = [
-        (shard, k, pack_keys(keys[a:b]), places[a:b].view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(many[a:b]).tobytes())
+        (shard, k, pack_keys(keys[a:b]), places[a:b][~many[a:b]].view(np.uint8).reshape(-1, 4).T.tobytes(), np.packbits(many[a:b]).tobytes())
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
         if b > a
     ]
-    cols = list(zip(*rows, strict=True)) or [[]] * 5
-    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    rows = [(*r, pack_keys(np.sort(sure).astype(np.uint64)) if k == 0 else b"") for k, r in enumerate(rows)]
+    cols = list(zip(*rows, strict=True)) or [[]] * 6
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
     return pa.table([pa.array(c, t) for c, t in zip(cols, kinds, strict=True)], [f.split()[0] for f in STRINGS.split(", ")])
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """For each row of a range, the places of its strings that occur more than once in the corpus, in rising order."""
+    """For each row of a range, the places of its strings that occur more than once in the corpus, and those sure before."""
     own = [unpack_keys(k.as_py()) for k in table.column("keys")]
-    many = [k[np.unpackbits(np.frombuffer(m.as_py(), np.uint8), count=len(k)).view(bool)] for k, m in zip(own, table.column("many"), strict=True)]
+    many = [np.unpackbits(np.frombuffer(m.as_py(), np.uint8), count=len(k)).view(bool) for k, m in zip(own, table.column("many"), strict=True)]
     every = np.sort(np.concatenate(own))
-    repeats = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *many]))
+    repeats = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *[k[m] for k, m in zip(own, many, strict=True)]]))
     hits = []
-    for keys, sent in zip(own, table.column("places"), strict=True):
+    for keys, twice, sent, sure in zip(own, many, table.column("places"), table.column("sure"), strict=True):
         places = np.ascontiguousarray(np.frombuffer(sent.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        hits.append(np.sort(places[among(keys, repeats)]).astype(np.uint64))
+        hits.append(np.sort(np.r_[places[among(keys[~twice], repeats)].astype(np.uint64), unpack_keys(sure.as_py())]))
     cells = [pa.array([len(h) for h in hits], pa.int32()), pa.array([pack_keys(h) for h in hits], pa.binary())]
     return pa.table([table.column("shard"), table.column("bucket"), *cells], ["shard", "bucket", "sent", "hits"])
 
@@ -243,16 +248,18 @@ def drop_repeated_strings(docs: DataFrame, least: int = LEAST_BYTES) -> DataFram
 
     def sort_suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
         places, roller = regions(table.column("text"), found), Roller()
-        keys, at_all, many, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
+        keys, starts, many, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
+        sure = [np.zeros(0, np.int64)]
         for parts in _together(list(places), most):
             text, at, number = sorted_strings(parts, least)
             first = np.flatnonzero(np.diff(number, prepend=-1))
             copied = np.repeat([len(places[p]) > 1 for p in parts], [len(p) for p in parts])
-            keys.append(keys_of(roller, text, at[first], least)[number])
-            at_all.append(at + before)
-            many.append((np.diff(np.r_[first, len(at)]) > 1)[number] | copied[at])
+            keys.append(keys_of(roller, text, at[first], least))
+            starts.append(at[first] + before)
+            many.append((np.diff(np.r_[first, len(at)]) > 1) | copied[at[first]])
+            sure.append(at[many[-1][number]] + before)
             before += len(text)
-        return _send(table.column("shard")[0].as_py(), *map(np.concatenate, (keys, at_all, many)), ranges)
+        return _send(table.column("shard")[0].as_py(), *map(np.concatenate, (keys, starts, many, sure)), ranges)
 
     names = ["row_", "kept", "n_bytes", "n_removed", "n_spans"]
     schema = T.StructType([dealt.schema["row_"], T.StructField("kept", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in names[2:]]])
