@@ -1,9 +1,11 @@
 """Repeated passages, repeated strings and near duplicates against plain searches over all pairs or windows."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from cumulus.llm import passages, simhash, suffixes
+from cumulus.llm import exchange, passages, simhash, suffixes
 from tests.llm.corpus import WORD, documents
 
 
@@ -75,6 +77,28 @@ def test_repeated_strings_over_several_suffix_arrays(spark, monkeypatch):
     test_repeated_strings_equal_a_count_of_all_strings(spark)
 
 
+def test_strings_are_sent_as_runs_of_neighbours():
+    rng, length, sent = np.random.default_rng(6), 400, []
+    shared = rng.integers(97, 123, 5_000, np.uint8)
+    for shard in range(3):
+        text = np.r_[rng.integers(97, 123, 20_000, np.uint8), shared]
+        at, roller = np.arange(len(text) - length + 1), exchange.Roller()
+        strings = np.zeros(len(at), suffixes._STRING)
+        strings["place"], strings["key"] = at, roller.plain(suffixes._SYMBOLS[text], length, at)
+        strings["left"], strings["right"] = text[at], text[np.minimum(at + length, len(text) - 1)]
+        strings["bucket"] = suffixes._bucket(roller, text, np.array([0, len(text)]), at, length, 7)
+        sent.append(suffixes._send(shard, strings, np.array([30_000 + shard])))
+        assert sum(len(c.as_py()) for name in sent[-1].column_names[2:] for c in sent[-1].column(name)) < 5 * len(at)
+    table, found = pa.concat_tables(sent), {0: [], 1: [], 2: []}
+    sure = table.filter(pc.greater(pc.binary_length(table.column("sure")), 0))
+    assert len(set(sure.column("bucket").to_pylist())) == len(sure) == 3
+    for bucket in range(7):
+        merged = suffixes._merge(table.filter(pc.equal(table.column("bucket"), bucket)), length)
+        for shard, hits in zip(merged.column("shard").to_pylist(), merged.column("hits").to_pylist()):
+            found[shard] += exchange.unpack_keys(hits).tolist()
+    assert all(sorted(places) == [*range(20_000, 24_601), 30_000 + shard] for shard, places in found.items())
+
+
 def roots(fps, radius):
     root = {f: f for f in fps}
     changed = True
