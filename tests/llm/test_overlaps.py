@@ -72,5 +72,20 @@ def test_search_joins_all_classes_with_similar_sets():
         assert classes == plain_classes([set(s.tolist()) for s in sets])
 
 
+def test_sketches_leave_similar_sets_and_few_others():
+    rng, sets = np.random.default_rng(9), []
+    for n in (7, 60, 130, 500):
+        base = rng.integers(0, 2**64, n, np.uint64)
+        for changed in (0, n // 14, n // 2):
+            sets.append(np.unique(np.r_[base[changed:], rng.integers(0, 2**64, rng.integers(0, changed + 1), np.uint64)]))
+    sets.sort(key=len)
+    plain = [set(s.tolist()) for s in sets]
+    similar_to_another = [any(similar(a, b) for b in plain if b is not a) for a in plain]
+    found = overlaps.near([overlaps._sketch(s) for s in sets], np.array([len(s) for s in sets]), np.arange(len(sets)), 85)
+    assert all(f or not s for f, s in zip(found, similar_to_another))
+    large = [overlaps._sketch(rng.integers(0, 2**64, 700, np.uint64)) for _ in range(50)]
+    assert not overlaps.near(large, np.full(50, 700), np.arange(50), 85).any()
+
+
 def test_empty_table(spark):
     assert overlaps.group_overlapping(documents(spark).limit(0)).count() == 0
