@@ -63,6 +63,15 @@ def test_measures_equal_a_plain_walk(spark):
     assert sum(x is None for _, x in rows) < len(rows) / 4
 
 
+def test_a_shard_sends_each_pair_once_however_its_texts_are_spread(spark):
+    pairs, times = alignment.pack_keys(np.array([3, 9], np.uint64)), np.array([1, 2], np.uint32).tobytes()
+    rows = [(k % 2, 1 + k % 3, bytearray(pairs), bytearray(times)) for k in range(12)]
+    texts = spark.createDataFrame(rows, "shard int, copies long, pairs binary, times binary").repartition(6)
+    sent = alignment._pairs_of(texts)
+    assert sorted(map(tuple, sent.collect())) == [(0, 3, 12), (0, 9, 24), (1, 3, 12), (1, 9, 24)]
+    assert "MapInArrow" not in sent._jdf.queryExecution().toString()  # that would count each part of a shard alone
+
+
 def test_long_text_and_empty_table(spark):
     files = [reports.tokenizer_file(n) for n in (reports.PACKING_TOKENIZER, reports.PIECE_VOCABULARY)]
     text = "one two\n" * 400_000
