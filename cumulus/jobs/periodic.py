@@ -18,13 +18,15 @@ class PeriodicTable:
 
     ``build(period)`` makes one period from the source in a single pass and
     ``step(prev, period)`` makes it from the stored period before; both give the
-    same rows.
+    same rows.  ``span(first, last)``, for tables that have it, makes the rows of all
+    periods of a range together, so that the source is not read once for each.
     """
 
     name: str
     build: Callable[[object], DataFrame]
     step: Callable[[DataFrame, object], DataFrame]
     column: str = "date"
+    span: Callable[[object, object], DataFrame] | None = None
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:

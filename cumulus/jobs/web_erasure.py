@@ -20,19 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.jobs import web_tables
-from cumulus.jobs.periodic import PeriodicTable
-from cumulus.session import job_session
+from cumulus.session import job_session, run_dir
 from cumulus.sources.sinks import read_replaced, replace_table
 
 
-def _days(first: dt.date, last: dt.date) -> list[dt.date]:
-    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-
-
-def _all_days(table: PeriodicTable, days: list[dt.date]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [table.build(d).withColumn("date", F.lit(d)) for d in days])
-
-
 def _keys(rows: DataFrame) -> list[str]:
     return [c for c in ("host", "user_id", "device_id") if c in rows.columns]
 
@@ -40,13 +31,17 @@ def _keys(rows: DataFrame) -> list[str]:
 def store(events: DataFrame, devices: DataFrame, root: str, first: dt.date, last: dt.date) -> None:
     """Write the six tables under ``root`` for every day from ``first`` to ``last``."""
     for table, _ in web_tables.tables(events, devices):
-        replace_table(_all_days(table, _days(first, last)), f"{root}/{table.name}", ["date"])
+        replace_table(table.span(first, last), f"{root}/{table.name}", ["date"])
 
 
 def _changes(before: DataFrame, after: DataFrame, days: DataFrame) -> DataFrame:
-    """Per day: rows before, rows that are gone, and rows that are left with other content."""
+    """Per day: rows before, rows that are gone, and rows that are left with other content.
+
+    Rows are compared by a 64-bit hash of their content, so that no lists are shuffled.
+    """
     keys = ["date", *_keys(before)]
-    content = F.struct(*[c for c in before.columns if c not in keys])
+    others = [c for c in before.columns if c not in keys]
+    content = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
     sides = before.select(*keys, content.alias("old")).join(after.select(*keys, content.alias("new")), keys, "left")
     counts = sides.groupBy("date").agg(
         F.count(F.lit(1)).alias("num_before"),
@@ -65,14 +60,15 @@ def erase(
     erase the tables before the log.  A forgotten user found afterwards is an error.
     """
     gone = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    visited = events.join(gone, "user_id", "left_semi").where(F.col("host").isNotNull()).select("host").distinct()
+    path = f"{run_dir(spark, 'erasure')}/visited"
+    events.join(gone, "user_id", "left_semi").where(F.col("host").isNotNull()).select("host").distinct().write.parquet(path)
+    visited = spark.read.parquet(path)
     others = events.join(gone, "user_id", "left_anti").join(visited, "host", "left_semi")
-    days = _days(first, last)
-    calendar = spark.createDataFrame([(d,) for d in days], "date date")
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
     reports = []
     for table, _ in web_tables.tables(others, devices):
         path = f"{root}/{table.name}"
-        rebuilt = _all_days(table, days)
+        rebuilt = table.span(first, last)
         before = read_replaced(spark, path, rebuilt.schema)
         if "host" in before.columns:
             kept = before.join(visited, "host", "left_anti").unionByName(rebuilt)

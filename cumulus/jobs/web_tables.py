@@ -57,6 +57,7 @@ def _date_list_table(name: str, keys, days, list_col: str) -> PeriodicTable:
         name,
         build=lambda day: activity.datelist_snapshot(days(None, day), keys, day, list_col=list_col),
         step=lambda prev, day: activity.datelist_step(prev, days(day, day), keys, day, list_col=list_col),
+        span=lambda first, last: activity.datelist_snapshots(days(None, last), keys, first, last, list_col),
     )
 
 
@@ -74,10 +75,14 @@ def _growth_table(events: DataFrame) -> PeriodicTable:
     def days(since, until):
         return activity.active_days(events, "user_id", "event_time", since, until)
 
+    def span(first, last):
+        return growth.growth_backfill(days(None, last), "user_id", last, since=first)
+
     return PeriodicTable(
         "users_growth_accounting",
-        build=lambda day: growth.growth_backfill(days(None, day), "user_id", day).where(F.col("date") == F.lit(day)),
+        build=lambda day: span(day, day),
         step=lambda prev, day: growth.growth_step(prev, days(day, day), "user_id", day),
+        span=span,
     )
 
 
@@ -91,14 +96,18 @@ def _month_array_table(name: str, key: str, measures: dict[str, Column], events:
             .agg(*[m.alias(n) for n, m in measures.items()])
         )
 
-    def build(day):
+    def build(day, since=None):
         daily = per_day(day.replace(day=1), day)
-        return metric_arrays.month_to_date(daily, key, list(measures), day)
+        return metric_arrays.month_to_date(daily, key, list(measures), day, since)
+
+    def span(first, last):
+        before = last.replace(day=1) - dt.timedelta(days=1)
+        return build(last, first) if first > before else span(first, before).unionByName(build(last, next_day(before)))
 
     def step(prev, day):
         return build(day) if day.day == 1 else metric_arrays.month_to_date_step(prev, per_day(day, day), key, list(measures), day)
 
-    return PeriodicTable(name, build, step)
+    return PeriodicTable(name, build, step, span=span)
 
 
 def tables(events: DataFrame, devices: DataFrame) -> list[tuple[PeriodicTable, Column]]:

@@ -81,6 +81,18 @@ def datelist_snapshot(
     )
 
 
+def datelist_snapshots(days: DataFrame, keys, first, last, list_col: str = "dates_active", date_col: str = "active_date") -> DataFrame:
+    """:func:`datelist_snapshot`, newest dates first, of every day from ``first`` to ``last``.
+
+    The dates of a key are collected once; each day's list is the part of them up to that day.
+    """
+    per = datelist_snapshot(days, keys, last, list_col="_all", date_col=date_col)
+    since = F.greatest(F.element_at("_all", -1), F.lit(as_date(first)))
+    rows = per.withColumn("date", F.explode(F.sequence(since, F.lit(as_date(last)))))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.select(*keys, F.filter("_all", lambda x: x <= F.col("date")).alias(list_col), "date")
+
+
 def full_merge(prev: DataFrame, cur: DataFrame, keys) -> DataFrame:
     """Full outer join of two periods on ``keys`` with NULL equal to NULL, keys coalesced.
 

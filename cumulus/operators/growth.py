@@ -44,8 +44,10 @@ def _weekly_state(is_first: Column, active: Column, g: Column, literal: bool) ->
     )
 
 
-def growth_backfill(days: DataFrame, key: str, end, literal: bool = False, date_col: str = "active_date") -> DataFrame:
-    """Daily and weekly growth state of every key on every day from its first active day to ``end``.
+def growth_backfill(
+    days: DataFrame, key: str, end, literal: bool = False, date_col: str = "active_date", since=None
+) -> DataFrame:
+    """Daily and weekly growth state of every key on every day from its first active day, or ``since``, to ``end``.
 
     ``days`` holds distinct (key, active date).  Per key the sorted active days
     are collected once (bounded by the calendar), then expanded over the span.
@@ -57,9 +59,10 @@ def growth_backfill(days: DataFrame, key: str, end, literal: bool = False, date_
         .agg(F.array_sort(F.collect_set(date_col)).alias("_all"))
         .withColumn("first_active_date", F.col("_all")[0])
     )
+    start = F.col("first_active_date") if since is None else F.greatest("first_active_date", F.lit(as_date(since)))
     rows = per.select(
         key, "_all", "first_active_date",
-        F.explode(F.sequence(F.col("first_active_date"), F.lit(end))).alias("date"),
+        F.explode(F.sequence(start, F.lit(end))).alias("date"),
     )
     upto = F.filter("_all", lambda x: x <= F.col("date"))
     before = F.filter("_all", lambda x: x < F.col("date"))

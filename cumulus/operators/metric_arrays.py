@@ -85,20 +85,24 @@ def metric_array_step(prev: DataFrame, counts_of_day: DataFrame, key: str, day,
     return keep.select(key, "month_start", "metric_name", "metric_array").unionByName(upd)
 
 
-def month_to_date(daily: DataFrame, key: str, measures, as_of) -> DataFrame:
+def month_to_date(daily: DataFrame, key: str, measures, as_of, since=None) -> DataFrame:
     """Per key, one array for each of ``measures`` with a slot for every day of the month up to ``as_of``.
 
-    ``daily`` holds one row per key and ``day`` of that month; idle days are 0.
+    ``daily`` holds one row per key and ``day`` of that month up to ``as_of``; idle days
+    are 0.  With ``since``, an earlier day of the month, there are rows as of every
+    day from then on, for the keys seen by that day.
     """
     as_of = as_date(as_of)
-    slots = F.sequence(F.lit(1), F.lit(as_of.day))
+    since = as_of if since is None else as_date(since)
+    slots = F.sequence(F.lit(1), F.dayofmonth("date"))
     entry = F.struct(F.dayofmonth("day").alias("k"), F.struct(*measures).alias("v"))
-    per = daily.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+    per = daily.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"), F.min("day").alias("seen"))
+    rows = per.select(key, "by_day", F.explode(F.sequence(F.greatest("seen", F.lit(since)), F.lit(as_of))).alias("date"))
 
     def array_of(m):
         return F.transform(slots, lambda i: F.coalesce(F.col("by_day")[i][m], F.lit(0)).cast("bigint"))
 
-    return per.select(key, *[array_of(m).alias(m) for m in measures], F.lit(as_of).alias("date"))
+    return rows.select(key, *[array_of(m).alias(m) for m in measures], "date")
 
 
 def month_to_date_step(prev: DataFrame, today: DataFrame, key: str, measures, day) -> DataFrame:

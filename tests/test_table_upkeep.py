@@ -54,6 +54,19 @@ def test_erased_tables_equal_a_rebuild_without_the_users(spark, scratch):
     assert again.where("num_deleted + num_changed > 0").isEmpty()
 
 
+def test_a_longer_range_of_stored_days_reads_the_log_no_more_often(spark, scratch):
+    events, devices = events_and_devices(spark)
+    events.write.parquet(f"{scratch}/events")
+    web_erasure.store(spark.read.parquet(f"{scratch}/events"), devices, scratch, D(2025, 2, 1), D(2025, 2, 4))
+    for table, _ in web_tables.tables(spark.read.parquet(f"{scratch}/events"), devices):
+        plan = table.span(D(2025, 2, 1), D(2025, 2, 4))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1, table.name
+        stored = read_replaced(spark, f"{scratch}/{table.name}")
+        for day in (D(2025, 2, 1), D(2025, 2, 4)):
+            built = table.build(day)
+            assert bag(stored.where(F.col("date") == F.lit(day)), built.columns) == bag(built), (table.name, day)
+
+
 def test_an_address_is_looked_up_once_until_it_expires(spark, scratch):
     """Two micro-batches share an address; the resolver leaves a file for each call."""
     calls = f"{scratch}/calls"
