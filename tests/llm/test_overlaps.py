@@ -1,6 +1,7 @@
 """Classes of overlapping documents against a comparison of all pairs."""
 
 import random
+import time
 
 import numpy as np
 
@@ -72,6 +73,16 @@ def test_search_joins_all_classes_with_similar_sets():
         assert classes == plain_classes([set(s.tolist()) for s in sets])
 
 
+def test_many_sets_with_common_shingles_are_searched_quickly():
+    """3,000 sets of 100 shingles share 90 of them, which is too little to link any but the last two."""
+    rng = np.random.default_rng(2)
+    sets = [np.r_[np.arange(90), np.sort(rng.integers(1000, 2**62, 10))] for _ in range(2999)]
+    sets.append(np.r_[sets[-1][:-1], 2**62])
+    started = time.process_time()
+    assert list(overlaps.linked(sets, list(range(3000)), 85)) == [(2998, 2999)]
+    assert time.process_time() - started < 20
+
+
 def test_sketches_leave_similar_sets_and_few_others():
     rng, sets = np.random.default_rng(9), []
     for n in (7, 60, 130, 500):
