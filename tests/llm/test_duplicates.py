@@ -99,6 +99,29 @@ def test_strings_are_sent_as_runs_of_neighbours():
     assert all(sorted(places) == [*range(20_000, 24_601), 30_000 + shard] for shard, places in found.items())
 
 
+def test_each_string_has_one_anchor_and_equal_strings_have_equal_ones():
+    rng, length = np.random.default_rng(8), 300
+    shared = rng.integers(97, 123, 700, np.uint8)
+    texts = [np.r_[rng.integers(97, 123, n, np.uint8), shared] for n in (0, 50, 900)] + [shared[:299], shared[:0], shared[:300]]
+    bounds = np.cumsum([0, *map(len, texts)])
+    begin, end, anchor = suffixes._anchors(np.concatenate(texts), bounds, length)
+    starts = [s for a, b in zip(begin.tolist(), end.tolist()) for s in range(a, b)]
+    assert starts == [s for a, b in zip(bounds.tolist(), bounds[1:].tolist()) for s in range(a, b - length + 1)]
+    assert len(set(anchor.tolist())) == len(anchor) < len(starts) / 10
+    distance = dict(zip(starts, (np.repeat(anchor, end - begin) - starts).tolist()))
+    first, second, third = ([distance[bounds[k + 1] - 700 + i] for i in range(401)] for k in range(3))
+    assert first == second == third
+
+
+def test_places_of_repeats_are_handed_on_once_for_each_shard():
+    strings = np.zeros(6, suffixes._STRING)
+    strings["bucket"], strings["place"], strings["key"] = [0, 0, 1, 1, 2, 2], range(0, 60, 10), range(6)
+    sent = pa.concat_tables([suffixes._send(shard, strings, np.array([shard]), b"places %d" % shard) for shard in range(3)])
+    merged = pa.concat_tables([suffixes._merge(sent.filter(pc.equal(sent.column("bucket"), bucket)), 400) for bucket in range(3)])
+    handed = [(s, r) for s, r in zip(merged.column("shard").to_pylist(), merged.column("regions").to_pylist()) if r]
+    assert sorted(handed) == [(0, b"places 0"), (1, b"places 1"), (2, b"places 2")]
+
+
 def roots(fps, radius):
     root = {f: f for f in fps}
     changed = True
