@@ -1,5 +1,7 @@
 """Repeated passages, repeated strings and near duplicates against plain searches over all pairs or windows."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +40,20 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark):
     assert all(untouched[r["row"]] == r["text"] for r in rows if r["row"] in untouched)
 
 
+def test_answers_for_many_keys_are_read_quickly():
+    keys = np.random.default_rng(5).integers(0, 2**63, 2_000_000, np.uint64)
+    keys[1::9] = keys[0]
+    ordered = np.array(sorted(set(keys.tolist())), np.uint64)
+    bits = np.arange(len(ordered)) % 5 == 0
+    answers = pa.table({"bucket": [0], "sent": [len(ordered)], "hits": [np.packbits(bits).tobytes()]})
+    seconds = []
+    for _ in range(3):
+        began = time.process_time()
+        found = exchange.answered(answers, keys)
+        seconds.append(time.process_time() - began)
+    assert np.array_equal(found, ordered[bits]) and min(seconds) < 0.5
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(spark):
     docs = documents(spark)
     rows = docs.collect()
